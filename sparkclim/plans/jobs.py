@@ -7,10 +7,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkclim.operators import quality as Q
+from sparkclim.operators import spatial as S
 from sparkclim.operators.series import slice_series
 from sparkclim.plans import catalog as C
+from sparkclim.plans import daily as DV
 from sparkclim.plans.indicators import evaluate, indicator
 from sparkclim.sources import ingest as I
+from sparkclim.sources import listing as L
+from sparkclim.sources import manifest as M
+from sparkclim.sources.catalog import parse_catalog
+from sparkclim.sources.listing import listing_matches
 from sparkclim.sources.tables import Archive
 
 INDICATOR_COLUMNS = ["run_id", "cell_id", "season", "period", "value"]
@@ -79,3 +86,161 @@ def ingest_ensemble_daily(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every enabled catalog indicator with its change from the baseline."""
     return C.evaluate_catalog(Archive(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Ingest of the other products
+
+
+def ingest_urban_subdaily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean temperature of the 3-hourly urban product."""
+    return I.subdaily_daily(Archive(spark, folder), "tas")
+
+
+def urban_daily_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily maximum temperature of the 3-hourly urban product."""
+    return I.subdaily_daily(Archive(spark, folder), "tasmax").select(*I.DAILY_KEYS, "tasmax")
+
+
+def nearest_cell_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest observation-grid cell of every model-grid cell."""
+    a = Archive(spark, folder)
+    return S.nearest_cell_map(
+        a.grid_cells.filter(F.col("grid_name") == "neu12"), a.grid_cells.filter(F.col("grid_name") == "obs25")
+    )
+
+
+def ingest_observed_regridded(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed daily temperature put onto the model grid by nearest cell."""
+    a = Archive(spark, folder)
+    mapping = nearest_cell_map(spark, folder).select("cell_id", "obs_cell_id")
+    obs = I.observed_daily(a).withColumnRenamed("cell_id", "obs_cell_id")
+    return obs.join(mapping, "obs_cell_id").select(
+        "run_id", "cell_id", "obs_cell_id", "year", "month", "day", "tas"
+    )
+
+
+# ---------------------------------------------------------------------------
+# Listing, manifest and catalog
+
+
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicator catalog as typed definitions."""
+    return parse_catalog(Archive(spark, folder).indicator_catalog)
+
+
+def build_file_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """One curated file list per variable (list, path)."""
+    a = Archive(spark, folder)
+    return M.build_file_lists(a.archive_files, a.archive_rules)
+
+
+def file_list_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of files in each curated list, empty lists included."""
+    return M.file_list_counts(build_file_lists(spark, folder))
+
+
+def listing_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which exclude and restore rules match each archive path, and whether
+    the file is kept."""
+    a = Archive(spark, folder)
+    return listing_matches(a.archive_files, a.archive_rules).select("file_id", "rule_id", "kind", "kept")
+
+
+def manifest_facets(spark: SparkSession, folder: str) -> DataFrame:
+    """Run facets parsed from archive file names."""
+    return M.manifest_facets(Archive(spark, folder).archive_files)
+
+
+def repair_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Which file-name repair rules fire for each model run."""
+    a = Archive(spark, folder)
+    return L.repair_flags(a.model_runs, a.archive_files, a.archive_rules)
+
+
+# ---------------------------------------------------------------------------
+# Checks
+
+
+def unit_normalization_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Working unit, scale and offset of each file's unit label."""
+    return Q.unit_normalization_report(Archive(spark, folder).archive_files)
+
+
+def decode_time_axis(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar date and hour of every stored (file, time value)."""
+    a = Archive(spark, folder)
+    return Q.decode_time_axis(a.grid_values, a.archive_files)
+
+
+def time_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run, variable, cell and day combinations stored more than once."""
+    a = Archive(spark, folder)
+    return Q.time_duplicate_report(a.grid_values, a.archive_files)
+
+
+def run_file_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and variable: day coverage, gaps and overlaps of its files."""
+    a = Archive(spark, folder)
+    return Q.run_file_coverage(a.grid_values, a.archive_files)
+
+
+def daily_step_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict and median-step daily checks per run and cell."""
+    a = Archive(spark, folder)
+    return Q.daily_step_check(I.ensemble_daily(a), a.model_runs)
+
+
+# ---------------------------------------------------------------------------
+# Views of the daily table
+
+
+def _daily_view(fn):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(I.ensemble_daily(Archive(spark, folder)))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+freeze_thaw_flags = _daily_view(DV.freeze_thaw_flags)
+potential_evaporation = _daily_view(DV.potential_evaporation)
+diurnal_range_skew = _daily_view(DV.diurnal_range_skew)
+reconstruct_extremes = _daily_view(DV.reconstruct_extremes)
+snowfall_amount = _daily_view(DV.snowfall_amount)
+heatwave_state_days = _daily_view(DV.heatwave_state_days)
+dry_spell_runs = _daily_view(DV.dry_spell_runs)
+growing_season_years = _daily_view(DV.growing_season_years)
+annual_statistics = _daily_view(DV.annual_statistics)
+
+# Box of the regional cutout: longitude and latitude bounds, inclusive.
+CUTOUT_BOX = {"lon_min": -8.0, "lon_max": -6.5, "lat_min": 44.0, "lat_max": 45.2}
+
+
+def cutout_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows of cells whose centre lies in the regional box."""
+    a = Archive(spark, folder)
+    return S.cutout_box(I.ensemble_daily(a), a.grid_cells, **CUTOUT_BOX)
+
+
+def season_period_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days and years each run and cell contributes to every slice."""
+    a = Archive(spark, folder)
+    return DV.season_period_days(I.ensemble_daily(a), a.season_months, a.climate_periods)
+
+
+def member_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Scenario runs prefixed with their member's historical days."""
+    a = Archive(spark, folder)
+    return DV.member_series(I.ensemble_daily(a), a.model_runs)
+
+
+def custom_indicator_udf(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered user functions of the catalog over each cell's daily series
+    (the NumPy range indicators are registered as examples)."""
+    from sparkclim.plans import udf
+
+    udf.register_examples()
+    a = Archive(spark, folder)
+    return udf.custom_indicators_from_catalog(a, I.ensemble_daily(a))

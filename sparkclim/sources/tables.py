@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,10 +33,17 @@ class Archive:
 
     spark: SparkSession
     folder: str
+    overrides: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.folder, name)
 
+    def with_tables(self, **tables: DataFrame) -> "Archive":
+        """The same archive with some tables replaced by DataFrames."""
+        return Archive(self.spark, self.folder, {**self.overrides, **tables})
+
     @property
     def grid_values(self) -> DataFrame:
         return self.table("grid_values")
