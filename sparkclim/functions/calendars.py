@@ -34,14 +34,13 @@ _UNIX_EPOCH = F.lit("1970-01-01").cast("date")
 def calendar_kind(calendar: Column, strict: bool = True) -> Column:
     """Map a calendar label to its counting rule.
 
-    With ``strict`` an unknown or missing label gives NULL (the file is
-    rejected); otherwise every label that is not 360-day or no-leap counts as
-    Gregorian.
+    A missing label means Gregorian, the default of the CF conventions. With
+    ``strict`` an unknown label gives NULL (the file is rejected); otherwise
+    every label that is not 360-day or no-leap counts as Gregorian.
     """
-    expr = None
+    expr = F.when(calendar.isNull(), F.lit(CAL_GREGORIAN))
     for label, kind in CALENDAR_KINDS.items():
-        cond = calendar == F.lit(label)
-        expr = F.when(cond, F.lit(kind)) if expr is None else expr.when(cond, F.lit(kind))
+        expr = expr.when(calendar == F.lit(label), F.lit(kind))
     if not strict:
         expr = expr.otherwise(F.lit(CAL_GREGORIAN))
     return expr

@@ -47,11 +47,17 @@ def small(df: DataFrame, bound: DataFrame | None = None, max_rows: int = BROADCA
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that must survive lost executors write intermediate tables there.
+    Jobs that must survive lost executors cut lineage there. The setting is
+    read from the session and handed to the context when the context has no
+    checkpoint folder yet; without it the job stops with an error rather than
+    falling back to a folder local to one machine.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise ValueError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return path
+        raise ValueError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
