@@ -1,7 +1,7 @@
 """Shell-style globs over full paths, as Java regular expressions.
 
-``*`` matches any characters including '/', ``?`` one character; everything
-else is literal and case matters. The whole path must match.
+``*`` matches any characters including '/'; every other character is
+literal and case matters. The whole path must match.
 """
 
 from __future__ import annotations
@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REGEX_SPECIALS = r"([\\.\[\]{}()+^$|])"
+_REGEX_SPECIALS = r"([\\.\[\]{}()+?^$|])"
 
 
 def glob_to_regex(pattern: Column) -> Column:
     """Build an anchored regular expression from a glob column."""
     escaped = F.regexp_replace(pattern, _REGEX_SPECIALS, r"\\$1")
-    wild = F.regexp_replace(F.regexp_replace(escaped, r"\*", ".*"), r"\?", ".")
+    wild = F.regexp_replace(escaped, r"\*", ".*")
     return F.concat(F.lit("^(?s)"), wild, F.lit("$"))
 
 
