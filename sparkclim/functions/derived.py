@@ -72,5 +72,6 @@ def snowfall(pr: Column, tas: Column) -> Column:
 
 
 def freeze_thaw(tasmax: Column, tasmin: Column, threshold: float = 0.0) -> Column:
-    """True when the day's range straddles the threshold, both ends strict."""
-    return (tasmin < threshold) & (tasmax > threshold)
+    """True when the day's range straddles the threshold, both ends strict;
+    NULL when either input is missing (even if the other one already fails)."""
+    return F.when(tasmax.isNotNull() & tasmin.isNotNull(), (tasmin < threshold) & (tasmax > threshold))
