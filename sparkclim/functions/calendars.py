@@ -28,7 +28,10 @@ CALENDAR_KINDS = {
 # Days before each month in a year without 29 February.
 NOLEAP_MONTH_START = [0, 31, 59, 90, 120, 151, 181, 212, 243, 273, 304, 334]
 
-_UNIX_EPOCH = F.lit("1970-01-01").cast("date")
+
+
+def _unix_epoch() -> Column:
+    return F.lit("1970-01-01").cast("date")
 
 
 def calendar_kind(calendar: Column, strict: bool = True) -> Column:
@@ -54,7 +57,7 @@ def day_number(year: Column, month: Column, day: Column, kind: Column) -> Column
         .when(kind == CAL_365, year.cast("long") * 365 + noleap_start + (day - 1))
         .when(
             kind == CAL_GREGORIAN,
-            F.datediff(F.make_date(year, month, day), _UNIX_EPOCH).cast("long"),
+            F.datediff(F.make_date(year, month, day), _unix_epoch()).cast("long"),
         )
     )
 
@@ -70,7 +73,7 @@ def date_of_day_number(dn: Column, kind: Column) -> Column:
     for i, start in enumerate(NOLEAP_MONTH_START[1:], start=2):
         month365 = F.when(r365 >= start, F.lit(i)).otherwise(month365)
     day365 = r365 - F.element_at(F.array(*[F.lit(v) for v in NOLEAP_MONTH_START]), month365) + 1
-    greg = F.date_add(_UNIX_EPOCH, dn.cast("int"))
+    greg = F.date_add(_unix_epoch(), dn.cast("int"))
     year = (
         F.when(kind == CAL_360, y360)
         .when(kind == CAL_365, y365)
