@@ -68,11 +68,15 @@ def slice_series(
 
     The slice tables are tiny (months by seasons, years by periods), so the
     optimizer broadcasts them and slicing runs inside the partitions created
-    by :func:`partition_series` without another exchange.
+    by :func:`partition_series` without another exchange. A daily table with
+    ``group_run_id`` and ``base_run_id`` columns is taken as already
+    partitioned.
     """
     sm = season_month_table(seasons)
     if season_names is not None:
         sm = sm.filter(F.col("season").isin(season_names))
     py = period_year_table(periods)
-    d = partition_series(daily, runs)
+    # A daily table that already carries its groups (see
+    # ``ensemble_daily(series_groups=True)``) is partitioned by them.
+    d = daily if "group_run_id" in daily.columns else partition_series(daily, runs)
     return d.join(sm, "month").join(py, "year")

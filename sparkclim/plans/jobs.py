@@ -26,7 +26,7 @@ INDICATOR_COLUMNS = ["run_id", "cell_id", "season", "period", "value"]
 def indicator_table(archive: Archive, name: str, daily: DataFrame | None = None) -> DataFrame:
     """One built-in indicator per run, cell, season and period."""
     ind = indicator(name)
-    daily = I.ensemble_daily(archive) if daily is None else daily
+    daily = I.ensemble_daily(archive, series_groups=True) if daily is None else daily
     seasons = ["ann"] if ind.ann_only else None
     sliced = slice_series(daily, archive.model_runs, archive.season_months, archive.climate_periods, seasons)
     wide = evaluate(sliced, [ind])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkclim.functions import calendars as cal
 from sparkclim.functions import units as U
+from sparkclim.operators.series import base_runs
 from sparkclim.session import small
 from sparkclim.sources.listing import counted_files, listing_matches, truncation_dates
 from sparkclim.sources.tables import Archive
@@ -111,14 +112,23 @@ def _latest(value: Column, when: Column, order: Column) -> Column:
 
 
 def ensemble_daily(archive: Archive, project: str = "ens5", frequency: str = "day",
-                   values: DataFrame | None = None) -> DataFrame:
+                   values: DataFrame | None = None, series_groups: bool = False) -> DataFrame:
     """One row per run, cell and day of the ensemble, one column per variable.
 
     Values are in working units (degC, mm, m/s, W/m2, %). Repeated rows of a
     file, cell and time step are one value: a non-missing copy wins over a
-    missing one, then the latest delivery. Runs with a firing ``truncate_after`` repair lose the
-    days after its cutoff. The aggregate combines map-side before its single
-    shuffle, so repeated deliveries collapse before they move.
+    missing one, then the latest delivery. Runs with a firing
+    ``truncate_after`` repair lose the days after its cutoff.
+
+    With ``series_groups`` the rows also carry ``base_run_id`` (the run's
+    historical run) and ``group_run_id`` (that run, or the run itself), and
+    the value rows are hash-partitioned by ``(group_run_id, cell_id)`` before
+    the daily pivot. Every later step of an indicator plan (series windows,
+    yearly and series aggregates, the baseline lookup) groups by a superset of
+    those columns, so the whole plan, ingest included, has a single exchange
+    of the value table. The pivot gains little from a map-side combine anyway:
+    each file holds one variable, so the rows of one day meet only after the
+    shuffle.
     """
     files = counted_files(run_files(archive, project, frequency), archive.archive_rules)
     meta = file_metadata(files).filter(F.col("accepted"))
@@ -127,15 +137,30 @@ def ensemble_daily(archive: Archive, project: str = "ens5", frequency: str = "da
         "file_id", "run_id", "var_name", "kind", "scale", "offset",
         F.col("axis.epoch_dn").alias("epoch_dn"), "cutoff",
     )
+    group_keys: list[str] = []
+    if series_groups:
+        meta = meta.join(base_runs(archive.model_runs), "run_id", "left").withColumn(
+            "group_run_id", F.coalesce(F.col("base_run_id"), F.col("run_id"))
+        )
+        group_keys = ["group_run_id", "base_run_id"]
     gv = archive.grid_values if values is None else values
-    v = gv.select("file_id", "cell_id", "time_value", "value", "ingested_at").join(small(meta, archive.archive_files), "file_id")
-    return daily_from_values(v)
+    v = gv.select("file_id", "cell_id", "time_value", "value", "ingested_at").join(
+        small(meta, archive.archive_files), "file_id"
+    )
+    return daily_from_values(v, group_keys)
 
 
-def daily_from_values(v: DataFrame) -> DataFrame:
-    """Pivot decoded value rows (joined to file metadata) into daily rows."""
+def daily_from_values(v: DataFrame, group_keys: list[str] | None = None) -> DataFrame:
+    """Pivot decoded value rows (joined to file metadata) into daily rows.
+
+    ``group_keys`` are per-run columns carried into the output; when they
+    include ``group_run_id`` the rows are first partitioned by
+    ``(group_run_id, cell_id)``.
+    """
+    group_keys = list(group_keys or [])
     d = cal.decode_days(F.col("time_value"), F.col("epoch_dn"), F.col("kind"))
     rows = v.select(
+        *group_keys,
         "run_id", "cell_id",
         d["year"].alias("year"), d["month"].alias("month"), d["day"].alias("day"),
         "var_name",
@@ -145,8 +170,10 @@ def daily_from_values(v: DataFrame) -> DataFrame:
     ).filter(
         F.col("cutoff").isNull() | (cal.ymd_key(F.col("year"), F.col("month"), F.col("day")) <= F.col("cutoff"))
     ).withColumn("order", delivery_order(F.col("w"), F.col("ingested_at")))
+    if "group_run_id" in group_keys:
+        rows = rows.repartition("group_run_id", "cell_id")
     aggs = [_latest(F.col("w"), F.col("var_name") == name, F.col("order")).alias(name) for name in DAILY_VARIABLES]
-    return rows.groupBy(*DAILY_KEYS).agg(*aggs)
+    return rows.groupBy(*group_keys, *DAILY_KEYS).agg(*aggs)
 
 
 def write_daily_table(daily: DataFrame, path: str, mode: str = "overwrite") -> None:
