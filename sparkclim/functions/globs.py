@@ -19,6 +19,13 @@ def glob_to_regex(pattern: Column) -> Column:
     return F.concat(F.lit("^(?s)"), wild, F.lit("$"))
 
 
+def glob_regex_text(pattern: str) -> str:
+    """The anchored Java regular expression of one glob, as text. Literal
+    runs are quoted with \\Q...\\E."""
+    parts = [p.replace("\\E", "\\E\\\\E\\Q") for p in pattern.split("*")]
+    return "^(?s)" + ".*".join("\\Q" + p + "\\E" for p in parts) + "$"
+
+
 def base_name(path: Column) -> Column:
     """The last component of a path."""
     return F.regexp_extract(path, r"([^/]*)$", 1)

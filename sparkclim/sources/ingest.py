@@ -17,7 +17,7 @@ from sparkclim.functions import calendars as cal
 from sparkclim.functions import units as U
 from sparkclim.operators.series import base_runs
 from sparkclim.session import small
-from sparkclim.sources.listing import counted_files, listing_matches, truncation_dates
+from sparkclim.sources.listing import counted_files, listing_matches, rule_list, run_cutoffs
 from sparkclim.sources.tables import Archive
 
 # Variable codes of the daily table, in column order.
@@ -111,6 +111,23 @@ def _latest(value: Column, when: Column, order: Column) -> Column:
     return F.max_by(F.when(when, value), F.when(when, order))
 
 
+def ensemble_file_metadata(archive: Archive, project: str = "ens5", frequency: str = "day") -> DataFrame:
+    """Counted, readable files of the ensemble runs with what decoding needs:
+    calendar rule, epoch day number, unit scale and offset, and the run's
+    truncation cutoff (integer YYYYMMDD, NULL for none).
+
+    The listing rules are read once and compiled into the filter, so this
+    small plan has a single exchange (the per-run cutoff)."""
+    rules = rule_list(archive.archive_rules)
+    files = counted_files(run_files(archive, project, frequency), rules)
+    meta = file_metadata(files).filter(F.col("accepted"))
+    cutoffs = run_cutoffs(files, rules)
+    return meta.join(F.broadcast(cutoffs), "run_id", "left").select(
+        "file_id", "run_id", "var_name", "kind", "scale", "offset",
+        F.col("axis.epoch_dn").alias("epoch_dn"), "cutoff",
+    )
+
+
 def ensemble_daily(archive: Archive, project: str = "ens5", frequency: str = "day",
                    values: DataFrame | None = None, series_groups: bool = False) -> DataFrame:
     """One row per run, cell and day of the ensemble, one column per variable.
@@ -130,13 +147,7 @@ def ensemble_daily(archive: Archive, project: str = "ens5", frequency: str = "da
     each file holds one variable, so the rows of one day meet only after the
     shuffle.
     """
-    files = counted_files(run_files(archive, project, frequency), archive.archive_rules)
-    meta = file_metadata(files).filter(F.col("accepted"))
-    cutoffs = truncation_dates(files, archive.archive_rules)
-    meta = meta.join(cutoffs, "run_id", "left").select(
-        "file_id", "run_id", "var_name", "kind", "scale", "offset",
-        F.col("axis.epoch_dn").alias("epoch_dn"), "cutoff",
-    )
+    meta = ensemble_file_metadata(archive, project, frequency)
     group_keys: list[str] = []
     if series_groups:
         meta = meta.join(base_runs(archive.model_runs), "run_id", "left").withColumn(
@@ -153,27 +164,33 @@ def ensemble_daily(archive: Archive, project: str = "ens5", frequency: str = "da
 def daily_from_values(v: DataFrame, group_keys: list[str] | None = None) -> DataFrame:
     """Pivot decoded value rows (joined to file metadata) into daily rows.
 
-    ``group_keys`` are per-run columns carried into the output; when they
-    include ``group_run_id`` the rows are first partitioned by
-    ``(group_run_id, cell_id)``.
+    ``group_keys`` are per-run columns carried into the output. Rows are
+    hash-partitioned once, by ``(group_run_id, cell_id)`` when the group keys
+    include ``group_run_id`` and by ``(run_id, cell_id)`` otherwise, and
+    aggregated inside those partitions: per run, cell, day and variable, a
+    non-missing copy wins, then the latest delivery. Raw rows are shuffled
+    rather than partial aggregates, because each file holds one variable and
+    the partial buffers (eight values with their orderings) are wider than
+    the rows. The day number is computed in its own projection so that the
+    calendar arithmetic reads a column instead of repeating the expression.
     """
     group_keys = list(group_keys or [])
-    d = cal.decode_days(F.col("time_value"), F.col("epoch_dn"), F.col("kind"))
-    rows = v.select(
-        *group_keys,
-        "run_id", "cell_id",
-        d["year"].alias("year"), d["month"].alias("month"), d["day"].alias("day"),
-        "var_name",
+    staged = v.select(
+        *group_keys, "run_id", "cell_id", "var_name", "kind", "ingested_at", "cutoff",
+        (F.col("epoch_dn") + F.floor(F.col("time_value"))).cast("long").alias("dn"),
         U.to_working(F.col("value"), F.col("scale"), F.col("offset")).alias("w"),
-        "ingested_at",
-        "cutoff",
+    )
+    date = cal.date_of_day_number(F.col("dn"), F.col("kind"))
+    rows = staged.select(
+        *group_keys, "run_id", "cell_id",
+        date["year"].alias("year"), date["month"].alias("month"), date["day"].alias("day"),
+        "var_name", "w", delivery_order(F.col("w"), F.col("ingested_at")).alias("order"), "cutoff",
     ).filter(
         F.col("cutoff").isNull() | (cal.ymd_key(F.col("year"), F.col("month"), F.col("day")) <= F.col("cutoff"))
-    ).withColumn("order", delivery_order(F.col("w"), F.col("ingested_at")))
-    if "group_run_id" in group_keys:
-        rows = rows.repartition("group_run_id", "cell_id")
+    )
+    cluster = ["group_run_id", "cell_id"] if "group_run_id" in group_keys else ["run_id", "cell_id"]
     aggs = [_latest(F.col("w"), F.col("var_name") == name, F.col("order")).alias(name) for name in DAILY_VARIABLES]
-    return rows.groupBy(*group_keys, *DAILY_KEYS).agg(*aggs)
+    return rows.repartition(*cluster).groupBy(*group_keys, *DAILY_KEYS).agg(*aggs)
 
 
 def write_daily_table(daily: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -15,7 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkclim.functions.globs import base_name, glob_to_regex
+from sparkclim.functions.globs import base_name, glob_regex_text, glob_to_regex
+
+# Rules are configuration: a listing has a few dozen. A larger rule table is
+# refused rather than read onto the driver.
+MAX_RULES = 10_000
 
 
 def glob_rules(rules: DataFrame) -> DataFrame:
@@ -61,10 +65,59 @@ def dropped_files(files: DataFrame, rules: DataFrame, list_col: Column | None =
     return m.filter((F.col("kind") == "exclude") & ~F.col("kept")).select("file_id", "_list").distinct()
 
 
-def counted_files(files: DataFrame, rules: DataFrame) -> DataFrame:
+def rule_list(rules: DataFrame) -> list[dict]:
+    """The rules as plain dictionaries, read once with a size bound."""
+    rows = rules.select("rule_id", "kind", "pattern", "target", "argument").limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError("archive rule table too large")
+    return [r.asDict() for r in rows]
+
+
+def dropped_by_rules(path: Column, list_col: Column, rules: list[dict]) -> Column:
+    """True when an exclude glob matches ``path`` and no restore glob for
+    ``list_col`` does. The rules become literal patterns in the expression, so
+    the test runs row by row with no join."""
+    excluded = F.lit(False)
+    restored = F.lit(False)
+    for r in rules:
+        if r["pattern"] is None:
+            continue
+        hit = path.rlike(glob_regex_text(r["pattern"]))
+        if r["kind"] == "exclude":
+            excluded = excluded | hit
+        elif r["kind"] == "restore" and r["target"] is not None:
+            restored = restored | (hit & (list_col == F.lit(r["target"])))
+    return F.coalesce(excluded & ~F.coalesce(restored, F.lit(False)), F.lit(False))
+
+
+def counted_files(files: DataFrame, rules: DataFrame | list[dict]) -> DataFrame:
     """Files that survive the listing rules (restore compared with ``var_name``)."""
-    dropped = dropped_files(files, rules).select("file_id")
-    return files.join(dropped, "file_id", "left_anti")
+    rule_rows = rules if isinstance(rules, list) else rule_list(rules)
+    return files.filter(~dropped_by_rules(F.col("path"), F.col("var_name"), rule_rows))
+
+
+def run_cutoffs(files: DataFrame, rules: DataFrame | list[dict]) -> DataFrame:
+    """Per run, the earliest cutoff (integer YYYYMMDD) of a ``truncate_after``
+    repair whose regular expression is found in the base name of one of the
+    run's files; runs without one are absent."""
+    rule_rows = rules if isinstance(rules, list) else rule_list(rules)
+    base = base_name(F.col("path"))
+    candidate = None
+    for r in rule_rows:
+        if r["kind"] != "repair" or r["target"] != "truncate_after" or not r["pattern"] or not r["argument"]:
+            continue
+        cutoff = F.lit(int(r["argument"].strip().replace("-", "")))
+        c = F.when(base.rlike(r["pattern"]), cutoff)
+        candidate = c if candidate is None else F.least(candidate, c)
+    if candidate is None:
+        return files.sparkSession.createDataFrame([], "run_id long, cutoff long")
+    return (
+        files.filter(F.col("run_id").isNotNull())
+        .select("run_id", candidate.alias("cutoff"))
+        .filter(F.col("cutoff").isNotNull())
+        .groupBy("run_id")
+        .agg(F.min("cutoff").alias("cutoff"))
+    )
 
 
 def repair_rules(rules: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkclim.sources import ingest as I
-from sparkclim.sources.listing import counted_files, truncation_dates
 from sparkclim.sources.tables import Archive
 
 CHANGES = "changes"
@@ -30,14 +29,8 @@ CHANGES = "changes"
 
 def stream_metadata(archive: Archive, project: str = "ens5", frequency: str = "day") -> DataFrame:
     """Fixed per-file lookup for the stream: counted, readable ensemble files
-    with their decoding fields and run cutoff."""
-    files = counted_files(I.run_files(archive, project, frequency), archive.archive_rules)
-    meta = I.file_metadata(files).filter(F.col("accepted"))
-    cutoffs = truncation_dates(files, archive.archive_rules)
-    return meta.join(cutoffs, "run_id", "left").select(
-        "file_id", "run_id", "var_name", "kind", "scale", "offset",
-        F.col("axis.epoch_dn").alias("epoch_dn"), "cutoff",
-    )
+    with their decoding fields and run cutoff, as in the batch ingest."""
+    return I.ensemble_file_metadata(archive, project, frequency)
 
 
 def daily_updates(values: DataFrame, archive: Archive) -> DataFrame:
