@@ -26,6 +26,27 @@ FACET_COLUMNS = ["file_id", "scheme", "variable", "domain", "driving_model", "ex
                  "regional_model", "version", "frequency", "start", "end"]
 
 
+def discover_files(spark, root: str, name_glob: str = "*.nc") -> DataFrame:
+    """List archive files under ``root`` at any depth as a listing table.
+
+    Only the path, size and modification time are read (the file contents
+    are pruned away), so listing a large archive is a metadata scan spread
+    over the cluster. ``file_id`` is a stable hash of the path.
+    """
+    found = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", name_glob)
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select(
+            F.regexp_replace(F.col("path"), "^file:", "").alias("path"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("listed_at"),
+        )
+    )
+    return found.select(F.xxhash64("path").alias("file_id"), "path", "size_bytes", "listed_at")
+
+
 def list_candidates(files: DataFrame) -> DataFrame:
     """(list, file_id, path) for files that qualify for a variable list."""
     base = base_name(F.col("path"))

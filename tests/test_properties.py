@@ -82,3 +82,26 @@ def test_nearest_cell_map_equals_brute_force(spark):
         best = min(src, key=lambda s: (_haversine(lat, lon, s[1], s[2]), s[0]))
         assert got[cid][0] == best[0]
         assert got[cid][1] == pytest.approx(_haversine(lat, lon, best[1], best[2]), abs=1e-6)
+
+
+def test_discovered_listing_feeds_the_file_lists(spark, scratch):
+    import os
+
+    from sparkclim.sources.manifest import build_file_lists, discover_files
+
+    # Made-up archive layout with one-byte files: two tas files, one excluded by rule.
+    names = ["tas/tas_NEU-12_M_historical_r1_R_v1_day_2001-2002.nc",
+             "tas/redelivery/tas_NEU-12_M_historical_r1_R_v1_day_2001-2002.nc",
+             "pr/pr_NEU-12_M_historical_r1_R_v1_day_2001-2002.nc",
+             "pr/notes.txt"]
+    for n in names:
+        os.makedirs(os.path.join(scratch, os.path.dirname(n)), exist_ok=True)
+        with open(os.path.join(scratch, n), "w") as f:
+            f.write("x")
+    listing = discover_files(spark, scratch)
+    assert listing.count() == 3
+    rules = spark.createDataFrame([(1, "exclude", "*/redelivery/*", None, None)],
+                                  "rule_id long, kind string, pattern string, target string, argument string")
+    lists = {(r["list"], os.path.basename(r["path"])) for r in build_file_lists(listing, rules).collect()}
+    assert lists == {("tas", "tas_NEU-12_M_historical_r1_R_v1_day_2001-2002.nc"),
+                     ("pr", "pr_NEU-12_M_historical_r1_R_v1_day_2001-2002.nc")}
