@@ -83,6 +83,18 @@ def ingest_ensemble_daily(spark: SparkSession, folder: str) -> DataFrame:
     return I.ensemble_daily(Archive(spark, folder))
 
 
+def rejected_ensemble_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted ensemble files left out of the daily table because their unit
+    label, calendar label or time units are unknown, with the reason."""
+    return I.rejected_files(Archive(spark, folder))
+
+
+def excluded_ensemble_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Ensemble files dropped by the listing rules, with the ids of the
+    exclude rules that drop them."""
+    return I.excluded_files(Archive(spark, folder))
+
+
 def evaluate_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every enabled catalog indicator with its change from the baseline."""
     return C.evaluate_catalog(Archive(spark, folder))

@@ -211,6 +211,29 @@ def write_daily_table(daily: DataFrame, path: str, mode: str = "overwrite") -> N
     )
 
 
+def to_daily_columns(daily: DataFrame) -> DataFrame:
+    """The daily table's columns, with NULL for variables a product lacks
+    (the urban and observed products hold temperature only)."""
+    return daily.select(
+        *DAILY_KEYS,
+        *[(F.col(v) if v in daily.columns else F.lit(None)).cast("double").alias(v) for v in DAILY_VARIABLES],
+    )
+
+
+def append_daily(daily: DataFrame, path: str) -> None:
+    """Add a product's days to a stored daily table. Only the product's run
+    folders are replaced, so appending again after a stop does not duplicate
+    days."""
+    write_daily_table(to_daily_columns(daily), path, mode="overwrite")
+
+
+def write_regridded(daily: DataFrame, mapping: DataFrame, path: str) -> None:
+    """Write regridded daily rows (partitioned by run) and the cell mapping
+    they were made with as a side table under ``<path>/_cell_map``."""
+    write_daily_table(daily, f"{path.rstrip('/')}/daily")
+    mapping.repartition(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/_cell_map")
+
+
 def read_daily_table(spark, path: str) -> DataFrame:
     """Read a daily table written by :func:`write_daily_table`."""
     df = spark.read.parquet(path)
