@@ -1,4 +1,4 @@
-"""Shell-style globs over full paths, as Java regular expressions.
+"""Shell-style globs over full paths, as Java regular expressions, and path parts.
 
 ``*`` matches any characters including '/'; every other character is
 literal and case matters. The whole path must match.
@@ -9,15 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REGEX_SPECIALS = r"([\\.\[\]{}()+?^$|])"
-
-
-def glob_to_regex(pattern: Column) -> Column:
-    """Build an anchored regular expression from a glob column."""
-    escaped = F.regexp_replace(pattern, _REGEX_SPECIALS, r"\\$1")
-    wild = F.regexp_replace(escaped, r"\*", ".*")
-    return F.concat(F.lit("^(?s)"), wild, F.lit("$"))
-
 
 def glob_regex_text(pattern: str) -> str:
     """The anchored Java regular expression of one glob, as text. Literal

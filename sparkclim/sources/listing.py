@@ -5,32 +5,68 @@ full path; a restore rule names the variable it gives back. ``repair`` rules
 carry a regular expression searched in the base name of a run's files, and
 the repair action (``target``) with its ``argument``.
 
-The joins below are theta joins (a regular expression per rule). The rules
-table is tiny, so the optimizer broadcasts it and the file side is never
-shuffled.
+Rules are configuration, like the indicator catalog: they are read once on
+the driver, with a row bound, and compiled into column expressions (one
+literal pattern per rule). Deciding whether a file counts is then a row-level
+``filter``, and listing which rules match a file is a generator over the
+file rows: the file listing is never joined with the rules, never paired
+with all of them, and never shuffled for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkclim.functions.globs import base_name, glob_regex_text, glob_to_regex
+from sparkclim.functions.globs import base_name, glob_regex_text
 
-# Rules are configuration: a listing has a few dozen. A larger rule table is
-# refused rather than read onto the driver.
+# A listing has a few dozen rules. A larger rule table is refused rather
+# than read onto the driver.
 MAX_RULES = 10_000
 
+RULE_COLUMNS = ["rule_id", "kind", "pattern", "target", "argument"]
+
+
+def rule_list(rules: DataFrame | list[dict]) -> list[dict]:
+    """The rules as plain dictionaries, read once with a size bound."""
+    if isinstance(rules, list):
+        return rules
+    rows = rules.select(*RULE_COLUMNS).limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError("archive rule table too large")
+    return [r.asDict() for r in rows]
 
-def glob_rules(rules: DataFrame) -> DataFrame:
-    """Exclude and restore rules with an anchored regex of their glob."""
-    return (
-        rules.filter(F.col("kind").isin("exclude", "restore"))
-        .select("rule_id", "kind", "target", glob_to_regex(F.col("pattern")).alias("regex"))
-    )
 
+def _globs(rules: list[dict]) -> list[dict]:
+    return [r for r in rules if r["kind"] in ("exclude", "restore") and r["pattern"] is not None]
 
-def listing_matches(files: DataFrame, rules: DataFrame, list_col: Column | None = None) -> DataFrame:
+
+def _restored(path: Column, list_col: Column, globs: list[dict]) -> Column:
+    """True when a restore glob for ``list_col`` matches ``path``."""
+    restored = F.lit(False)
+    for r in globs:
+        if r["kind"] == "restore" and r["target"] is not None:
+            restored = restored | (path.rlike(glob_regex_text(r["pattern"])) & (list_col == F.lit(r["target"])))
+    return F.coalesce(restored, F.lit(False))
+
+
+def dropped_by_rules(path: Column, list_col: Column, rules: list[dict]) -> Column:
+    """True when an exclude glob matches ``path`` and no restore glob for
+    ``list_col`` does."""
+    globs = _globs(rules)
+    excluded = F.lit(False)
+    for r in globs:
+        if r["kind"] == "exclude":
+            excluded = excluded | path.rlike(glob_regex_text(r["pattern"]))
+    return F.coalesce(excluded & ~_restored(path, list_col, globs), F.lit(False))
+
+
+def counted_files(files: DataFrame, rules: DataFrame | list[dict]) -> DataFrame:
+    """Files that survive the listing rules (restore compared with ``var_name``)."""
+    return files.filter(~dropped_by_rules(F.col("path"), F.col("var_name"), rule_list(rules)))
+
+
+def listing_matches(files: DataFrame, rules: DataFrame | list[dict], list_col: Column | None = None) -> DataFrame:
     """One row per file and exclude/restore rule whose glob matches its path.
 
     ``list_col`` is the variable a restore must name (by default the file's
@@ -39,72 +75,82 @@ def listing_matches(files: DataFrame, rules: DataFrame, list_col: Column | None
     it names the variable.
     """
     list_col = F.col("var_name") if list_col is None else list_col
-    f = files.select("file_id", "path", list_col.alias("_list"))
-    r = glob_rules(rules)
-    m = f.join(r, F.expr("path rlike regex")).select(
-        "file_id", "path", "_list", "rule_id", "kind", "target"
+    globs = _globs(rule_list(rules))
+    schema = "file_id long, path string, _list string, rule_id long, kind string, kept boolean"
+    if not globs:
+        return files.sparkSession.createDataFrame([], schema)
+    path = F.col("path")
+    entries = F.array(*[
+        F.struct(
+            F.lit(r["rule_id"]).cast("long").alias("rule_id"),
+            F.lit(r["kind"]).alias("kind"),
+            F.lit(r["target"]).cast("string").alias("target"),
+            path.rlike(glob_regex_text(r["pattern"])).alias("hit"),
+        )
+        for r in globs
+    ])
+    m = files.select(
+        "file_id", "path", list_col.alias("_list"),
+        _restored(path, list_col, globs).alias("_restored"),
+        F.inline(F.filter(entries, lambda e: F.coalesce(e["hit"], F.lit(False)))),
     )
-    restores = F.max(
-        F.when((F.col("kind") == "restore") & (F.col("target") == F.col("_list")), True).otherwise(False)
-    ).over(Window.partitionBy("file_id", "_list"))
     return m.select(
-        "file_id",
-        "path",
-        "_list",
-        "rule_id",
-        "kind",
-        F.when(F.col("kind") == "exclude", restores)
+        "file_id", "path", "_list", "rule_id", "kind",
+        F.when(F.col("kind") == "exclude", F.col("_restored"))
         .otherwise(F.coalesce(F.col("target") == F.col("_list"), F.lit(False)))
         .alias("kept"),
     )
 
 
-def dropped_files(files: DataFrame, rules: DataFrame, list_col: Column | None = None) -> DataFrame:
-    """(file_id, _list) pairs that an exclude rule drops and no restore gives back."""
-    m = listing_matches(files, rules, list_col)
-    return m.filter((F.col("kind") == "exclude") & ~F.col("kept")).select("file_id", "_list").distinct()
+def _repairs(rules: list[dict], action: str | None = None) -> list[dict]:
+    return [r for r in rules if r["kind"] == "repair" and r["pattern"] and (action is None or r["target"] == action)]
 
 
-def rule_list(rules: DataFrame) -> list[dict]:
-    """The rules as plain dictionaries, read once with a size bound."""
-    rows = rules.select("rule_id", "kind", "pattern", "target", "argument").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError("archive rule table too large")
-    return [r.asDict() for r in rows]
+def repair_flags(runs: DataFrame, files: DataFrame, rules: DataFrame | list[dict]) -> DataFrame:
+    """One row per run and repair rule, with whether the rule fires for it:
+    its regular expression is found in the base name of at least one of the
+    run's files. One match repairs the whole run.
 
-
-def dropped_by_rules(path: Column, list_col: Column, rules: list[dict]) -> Column:
-    """True when an exclude glob matches ``path`` and no restore glob for
-    ``list_col`` does. The rules become literal patterns in the expression, so
-    the test runs row by row with no join."""
-    excluded = F.lit(False)
-    restored = F.lit(False)
-    for r in rules:
-        if r["pattern"] is None:
-            continue
-        hit = path.rlike(glob_regex_text(r["pattern"]))
-        if r["kind"] == "exclude":
-            excluded = excluded | hit
-        elif r["kind"] == "restore" and r["target"] is not None:
-            restored = restored | (hit & (list_col == F.lit(r["target"])))
-    return F.coalesce(excluded & ~F.coalesce(restored, F.lit(False)), F.lit(False))
-
-
-def counted_files(files: DataFrame, rules: DataFrame | list[dict]) -> DataFrame:
-    """Files that survive the listing rules (restore compared with ``var_name``)."""
-    rule_rows = rules if isinstance(rules, list) else rule_list(rules)
-    return files.filter(~dropped_by_rules(F.col("path"), F.col("var_name"), rule_rows))
+    Each file row tests every repair pattern (a generator, not a join), one
+    aggregate per run collects the hits, and each run row lists the rules.
+    """
+    repairs = _repairs(rule_list(rules))
+    schema = "run_id long, rule_id long, action string, argument string, fires boolean"
+    if not repairs:
+        return runs.sparkSession.createDataFrame([], schema)
+    base = base_name(F.col("path"))
+    hits = F.array(*[
+        F.struct(F.lit(r["rule_id"]).cast("long").alias("rule_id"), base.rlike(r["pattern"]).alias("hit"))
+        for r in repairs
+    ])
+    fired = (
+        files.filter(F.col("run_id").isNotNull())
+        .select("run_id", F.inline(hits))
+        .groupBy("run_id", "rule_id")
+        .agg(F.max(F.coalesce(F.col("hit"), F.lit(False)).cast("int")).alias("_fires"))
+    )
+    listed = F.array(*[
+        F.struct(
+            F.lit(r["rule_id"]).cast("long").alias("rule_id"),
+            F.lit(r["target"]).cast("string").alias("action"),
+            F.lit(r["argument"]).cast("string").alias("argument"),
+        )
+        for r in repairs
+    ])
+    grid = runs.select("run_id", F.inline(listed))
+    return grid.join(fired, ["run_id", "rule_id"], "left").select(
+        "run_id", "rule_id", "action", "argument", F.coalesce(F.col("_fires") == 1, F.lit(False)).alias("fires")
+    )
 
 
 def run_cutoffs(files: DataFrame, rules: DataFrame | list[dict]) -> DataFrame:
     """Per run, the earliest cutoff (integer YYYYMMDD) of a ``truncate_after``
     repair whose regular expression is found in the base name of one of the
     run's files; runs without one are absent."""
-    rule_rows = rules if isinstance(rules, list) else rule_list(rules)
     base = base_name(F.col("path"))
     candidate = None
-    for r in rule_rows:
-        if r["kind"] != "repair" or r["target"] != "truncate_after" or not r["pattern"] or not r["argument"]:
+    for r in _repairs(rule_list(rules), "truncate_after"):
+        if not r["argument"]:
             continue
         cutoff = F.lit(int(r["argument"].strip().replace("-", "")))
         c = F.when(base.rlike(r["pattern"]), cutoff)
@@ -118,42 +164,3 @@ def run_cutoffs(files: DataFrame, rules: DataFrame | list[dict]) -> DataFrame:
         .groupBy("run_id")
         .agg(F.min("cutoff").alias("cutoff"))
     )
-
-
-def repair_rules(rules: DataFrame) -> DataFrame:
-    return rules.filter(F.col("kind") == "repair").select(
-        "rule_id", F.col("target").alias("action"), "argument", F.col("pattern").alias("regex")
-    )
-
-
-def fired_repairs(files: DataFrame, rules: DataFrame) -> DataFrame:
-    """Distinct (run_id, rule_id) where the rule's regex is found in the base
-    name of at least one of the run's files. One match repairs the whole run."""
-    f = files.filter(F.col("run_id").isNotNull()).select("run_id", base_name(F.col("path")).alias("base"))
-    r = repair_rules(rules)
-    return f.join(r, F.expr("base rlike regex")).select("run_id", "rule_id").distinct()
-
-
-def repair_flags(runs: DataFrame, files: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per run and repair rule, with whether the rule fires for it.
-
-    The runs-by-rules grid is the product of two small configuration tables
-    (runs and repair rules); it is the report's own row set.
-    """
-    r = repair_rules(rules).select("rule_id", "action", "argument")
-    grid = runs.select("run_id").crossJoin(r)
-    fired = fired_repairs(files, rules).withColumn("fires", F.lit(True))
-    return grid.join(fired, ["run_id", "rule_id"], "left").select(
-        "run_id", "rule_id", "action", "argument", F.coalesce(F.col("fires"), F.lit(False)).alias("fires")
-    )
-
-
-def truncation_dates(files: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per run, the earliest cutoff of a firing ``truncate_after`` repair as an
-    integer YYYYMMDD; days after it are dropped."""
-    fired = fired_repairs(files, rules.filter(F.col("target") == "truncate_after"))
-    args = rules.filter(F.col("target") == "truncate_after").select(
-        "rule_id",
-        F.regexp_replace(F.trim(F.col("argument")), "-", "").cast("long").alias("cutoff"),
-    )
-    return fired.join(args, "rule_id").groupBy("run_id").agg(F.min("cutoff").alias("cutoff"))

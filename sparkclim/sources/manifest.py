@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkclim.functions.globs import base_name
-from sparkclim.sources.listing import listing_matches
+from sparkclim.sources.listing import dropped_by_rules, rule_list
 
 # Variable codes that get a file list.
 LIST_VARIABLES = ["tas", "tasmax", "tasmin", "pr", "sfcWind", "sfcWindmax", "rsds", "hurs"]
@@ -59,14 +59,10 @@ def list_candidates(files: DataFrame) -> DataFrame:
     )
 
 
-def build_file_lists(files: DataFrame, rules: DataFrame) -> DataFrame:
+def build_file_lists(files: DataFrame, rules: DataFrame | list[dict]) -> DataFrame:
     """One row per distinct (list, path) that survives the listing rules."""
     cand = list_candidates(files)
-    m = listing_matches(cand.withColumn("var_name", F.col("list")), rules)
-    dropped = m.filter((F.col("kind") == "exclude") & ~F.col("kept")).select(
-        "file_id", F.col("_list").alias("list")
-    )
-    kept = cand.join(dropped, ["file_id", "list"], "left_anti")
+    kept = cand.filter(~dropped_by_rules(F.col("path"), F.col("list"), rule_list(rules)))
     return kept.select("list", "path").distinct()
 
 
