@@ -168,6 +168,16 @@ def decode_offset(
     )
 
 
+def day_and_second(time_value: Column, unit_seconds: Column, epoch_dn: Column, epoch_sod: Column) -> Column:
+    """The calendar day number and second of day of a time value, as a
+    struct of ``dn`` and ``sod``. Select it in its own projection and pass
+    ``dn`` to :func:`date_of_day_number` afterwards: the calendar arithmetic
+    then reads a column instead of repeating this expression."""
+    total = F.round(epoch_sod + time_value * unit_seconds, 6)
+    day_offset = F.floor(total / 86400)
+    return F.struct((epoch_dn + day_offset).cast("long").alias("dn"), (total - day_offset * 86400).alias("sod"))
+
+
 def decode_days(time_value: Column, epoch_dn: Column, kind: Column) -> Column:
     """Date of a daily step: the floored value counts whole days after the
     epoch date. Returns ``year``, ``month``, ``day`` and ``dn``."""
