@@ -249,10 +249,11 @@ def member_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_indicator_udf(spark: SparkSession, folder: str) -> DataFrame:
-    """Registered user functions of the catalog over each cell's daily series
-    (the NumPy range indicators are registered as examples)."""
+    """Registered user functions of the catalog over each run, cell, season
+    and period series (the NumPy range indicators are registered as
+    examples, under the catalog's script and function names)."""
     from sparkclim.plans import udf
 
     udf.register_examples()
     a = Archive(spark, folder)
-    return udf.custom_indicators_from_catalog(a, I.ensemble_daily(a))
+    return udf.custom_indicators_from_catalog(a, I.ensemble_daily(a, series_groups=True))

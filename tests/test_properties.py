@@ -105,3 +105,19 @@ def test_discovered_listing_feeds_the_file_lists(spark, scratch):
     lists = {(r["list"], os.path.basename(r["path"])) for r in build_file_lists(listing, rules).collect()}
     assert lists == {("tas", "tas_NEU-12_M_historical_r1_R_v1_day_2001-2002.nc"),
                      ("pr", "pr_NEU-12_M_historical_r1_R_v1_day_2001-2002.nc")}
+
+
+def test_user_functions_equal_built_in_indicators(spark):
+    folder = table_folder("odd")
+    custom = jobs.custom_indicator_udf(spark, folder)
+    pairs = {"t_yrange": jobs.annual_range, "t_drange": jobs.diurnal_range}
+    for indicator, built_in in pairs.items():
+        got = custom.filter(F.col("indicator") == indicator).drop("indicator")
+        expected = built_in(spark, folder)
+        assert got.count() == expected.count() > 0
+        joined = got.alias("g").join(expected.alias("e"), KEYS, "full")
+        differing = joined.filter(
+            ~(F.col("g.value").isNull() & F.col("e.value").isNull())
+            & ~(F.abs(F.col("g.value") - F.col("e.value")) < 1e-9)
+        )
+        assert differing.count() == 0, indicator
