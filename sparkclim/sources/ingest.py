@@ -123,11 +123,20 @@ def ensemble_file_metadata(archive: Archive, project: str = "ens5", frequency: s
     meta = file_metadata(files).filter(F.col("accepted"))
     cutoffs = run_cutoffs(files, rules)
     return meta.join(F.broadcast(cutoffs), "run_id", "left").select(
-        "file_id", "run_id", "var_name", "kind", "scale", "offset",
-        F.col("axis.epoch_dn").alias("epoch_dn"), "cutoff",
+        "file_id", "run_id", "var_name", variable_code(F.col("var_name")).alias("var_code"),
+        "kind", "scale", "offset", F.col("axis.epoch_dn").alias("epoch_dn"), "cutoff",
     )
 
 
+def variable_code(var_name: Column) -> Column:
+    """Position of a variable in :data:`DAILY_VARIABLES` (NULL for others).
+    Value rows carry this small integer instead of the name."""
+    code = None
+    for i, name in enumerate(DAILY_VARIABLES):
+        code = F.when(var_name == name, F.lit(i)) if code is None else code.when(var_name == name, F.lit(i))
+    return code
+
+
 def ensemble_daily(archive: Archive, project: str = "ens5", frequency: str = "day",
                    values: DataFrame | None = None, series_groups: bool = False) -> DataFrame:
     """One row per run, cell and day of the ensemble, one column per variable.
@@ -150,15 +159,22 @@ def ensemble_daily(archive: Archive, project: str = "ens5", frequency: str = "da
     meta = ensemble_file_metadata(archive, project, frequency)
     group_keys: list[str] = []
     if series_groups:
-        meta = meta.join(base_runs(archive.model_runs), "run_id", "left").withColumn(
+        groups = base_runs(archive.model_runs)
+        meta = meta.join(groups, "run_id", "left").withColumn(
             "group_run_id", F.coalesce(F.col("base_run_id"), F.col("run_id"))
-        )
-        group_keys = ["group_run_id", "base_run_id"]
+        ).drop("base_run_id")
+        group_keys = ["group_run_id"]
     gv = archive.grid_values if values is None else values
     v = gv.select("file_id", "cell_id", "time_value", "value", "ingested_at").join(
         small(meta, archive.archive_files), "file_id"
     )
-    return daily_from_values(v, group_keys)
+    daily = daily_from_values(v, group_keys)
+    if series_groups:
+        # A broadcast join of the small run table keeps the partitioning.
+        daily = daily.join(F.broadcast(groups), "run_id", "left").select(
+            "group_run_id", "base_run_id", *DAILY_KEYS, *DAILY_VARIABLES
+        )
+    return daily
 
 
 def daily_from_values(v: DataFrame, group_keys: list[str] | None = None) -> DataFrame:
@@ -175,8 +191,10 @@ def daily_from_values(v: DataFrame, group_keys: list[str] | None = None) -> Data
     calendar arithmetic reads a column instead of repeating the expression.
     """
     group_keys = list(group_keys or [])
+    if "var_code" not in v.columns:
+        v = v.withColumn("var_code", variable_code(F.col("var_name")))
     staged = v.select(
-        *group_keys, "run_id", "cell_id", "var_name", "kind", "ingested_at", "cutoff",
+        *group_keys, "run_id", "cell_id", "var_code", "kind", "ingested_at", "cutoff",
         (F.col("epoch_dn") + F.floor(F.col("time_value"))).cast("long").alias("dn"),
         U.to_working(F.col("value"), F.col("scale"), F.col("offset")).alias("w"),
     )
@@ -184,12 +202,13 @@ def daily_from_values(v: DataFrame, group_keys: list[str] | None = None) -> Data
     rows = staged.select(
         *group_keys, "run_id", "cell_id",
         date["year"].alias("year"), date["month"].alias("month"), date["day"].alias("day"),
-        "var_name", "w", delivery_order(F.col("w"), F.col("ingested_at")).alias("order"), "cutoff",
+        "var_code", "w", delivery_order(F.col("w"), F.col("ingested_at")).alias("order"), "cutoff",
     ).filter(
         F.col("cutoff").isNull() | (cal.ymd_key(F.col("year"), F.col("month"), F.col("day")) <= F.col("cutoff"))
-    )
+    ).drop("cutoff")
     cluster = ["group_run_id", "cell_id"] if "group_run_id" in group_keys else ["run_id", "cell_id"]
-    aggs = [_latest(F.col("w"), F.col("var_name") == name, F.col("order")).alias(name) for name in DAILY_VARIABLES]
+    aggs = [_latest(F.col("w"), F.col("var_code") == i, F.col("order")).alias(name)
+            for i, name in enumerate(DAILY_VARIABLES)]
     return rows.repartition(*cluster).groupBy(*group_keys, *DAILY_KEYS).agg(*aggs)
 
 
