@@ -34,11 +34,16 @@ class Archive:
     spark: SparkSession
     folder: str
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    _read: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
+        """The table as a DataFrame; each table is listed and its schema read
+        once per archive object, however often a plan uses it."""
         if name in self.overrides:
             return self.overrides[name]
-        return read_table(self.spark, self.folder, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.folder, name)
+        return self._read[name]
 
     def with_tables(self, **tables: DataFrame) -> "Archive":
         """The same archive with some tables replaced by DataFrames."""
