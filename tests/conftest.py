@@ -1,25 +1,12 @@
-"""Shared fixtures: one local Spark session and the folder of test tables.
-
-``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01``,
-``sf0.1`` and ``odd``; it has no default.
-"""
+"""Shared fixtures: one local Spark session and a scratch folder per test."""
 
 from __future__ import annotations
 
-import glob
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def table_folder(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -43,12 +30,3 @@ def spark():
 def scratch():
     """A new folder for one test's files."""
     return tempfile.mkdtemp(prefix="sparkclim-test-")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table of ``folder`` as a view."""
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

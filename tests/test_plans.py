@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from conftest import table_folder
+from support import table_folder
 from sparkclim.plans import jobs
 
 

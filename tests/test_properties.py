@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table_folder
+from support import table_folder
 from sparkclim.operators.spatial import nearest_cell_map
 from sparkclim.plans import daily as DV
 from sparkclim.plans import jobs

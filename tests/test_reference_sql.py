@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from conftest import duck, table_folder
+from support import duck, table_folder
 from sparkclim.operators import quality_sql as QS
 from sparkclim.plans import daily_sql as DS
 from sparkclim.plans import jobs
