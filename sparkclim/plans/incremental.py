@@ -67,7 +67,7 @@ def write_version(spark: SparkSession, path: str, version: int, results: DataFra
     root = _root(path)
     (
         results.select(*RESULT_COLUMNS)
-        .repartition("indicator", "run_id")
+        .repartitionByRange("indicator", "run_id", "cell_id")
         .sortWithinPartitions("indicator", "run_id", "cell_id", "season", "period")
         .write.mode("overwrite")
         .partitionBy("indicator")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimension tables (file listings, rules, runs, seasons, periods) are broadcast
-# only when they hold at most this many rows; beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Per-file metadata (a few short columns per file) is broadcast only when the
+# listing holds at most this many rows, some tens of megabytes; beyond it the
+# join shuffles.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def build_session(app_name: str = "sparkclim", master: str | None = None) -> SparkSession:
