@@ -29,7 +29,7 @@ DECODED_CTE = """steps AS (
            floor(round(a.epoch_sod + v.time_value * a.unit_s, 6) / 86400) AS k,
            round(a.epoch_sod + v.time_value * a.unit_s, 6)
              - floor(round(a.epoch_sod + v.time_value * a.unit_s, 6) / 86400) * 86400 AS sod
-    FROM grid_values v JOIN axes a ON a.file_id = v.file_id
+    FROM grid_values v LEFT JOIN axes a ON a.file_id = v.file_id
 ),
 numbered AS (
     SELECT *,

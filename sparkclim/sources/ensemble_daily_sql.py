@@ -115,3 +115,27 @@ daily AS (
 )"""
 
 ENSEMBLE_DAILY_SQL = ENSEMBLE_DAILY_CTES + "\nSELECT * FROM daily"
+
+# Counted ensemble files the daily table leaves out, with the reasons.
+REJECTED_ENSEMBLE_FILES_SQL = ENSEMBLE_DAILY_CTES + f"""
+SELECT file_id, run_id, path, units, calendar, time_units,
+       concat_ws(',',
+           CASE WHEN units IS NULL OR units NOT IN ({_sql_list(ACCEPTED_UNITS)}) THEN 'units' END,
+           CASE WHEN calendar IS NOT NULL AND calendar NOT IN ({_sql_list(ACCEPTED_CALENDARS)}) THEN 'calendar' END,
+           CASE WHEN time_units IS NULL
+                  OR NOT regexp_matches(time_units, '^\\s*(days|hours|minutes|seconds)\\s+since\\s+-?\\d+-\\d+-\\d+')
+                THEN 'time_units' END) AS reason
+FROM counted
+WHERE file_id NOT IN (SELECT file_id FROM meta)"""
+
+# Ensemble files dropped by the listing rules, with the exclude rules that match.
+EXCLUDED_ENSEMBLE_FILES_SQL = ENSEMBLE_DAILY_CTES + """,
+exclude_globs AS (
+    SELECT rule_id,
+           replace(replace(replace(replace(pattern, '\\', '\\\\'), '%', '\\%'), '_', '\\_'), '*', '%') AS like_pattern
+    FROM archive_rules WHERE kind = 'exclude'
+)
+SELECT l.file_id, l.path, list_sort(list(DISTINCT e.rule_id)) AS rule_ids
+FROM listed l JOIN exclude_globs e ON l.path LIKE e.like_pattern ESCAPE '\\'
+WHERE l.file_id NOT IN (SELECT file_id FROM counted)
+GROUP BY l.file_id, l.path"""

@@ -80,7 +80,10 @@ def rejected_files(archive: Archive, project: str = "ens5", frequency: str = "da
             ",",
             F.when(F.col("scale").isNull(), F.lit("units")),
             F.when(F.col("kind").isNull(), F.lit("calendar")),
-            F.when(F.col("axis.unit_seconds").isNull() | F.col("axis.epoch_dn").isNull(), F.lit("time_units")),
+            F.when(
+                F.col("axis.unit_seconds").isNull() | (F.col("kind").isNotNull() & F.col("axis.epoch_dn").isNull()),
+                F.lit("time_units"),
+            ),
         ).alias("reason"),
     )
 

@@ -16,11 +16,17 @@ from sparkclim.plans import daily_sql as DS
 from sparkclim.plans import jobs
 from sparkclim.plans.indicators_sql import EVALUATE_CATALOG_SQL, INDICATOR_SQL
 from sparkclim.sources import listing_sql as LS
-from sparkclim.sources.ensemble_daily_sql import ENSEMBLE_DAILY_SQL
+from sparkclim.sources.ensemble_daily_sql import (
+    ENSEMBLE_DAILY_SQL,
+    EXCLUDED_ENSEMBLE_FILES_SQL,
+    REJECTED_ENSEMBLE_FILES_SQL,
+)
 
 REFERENCE_SQL = {
     "ingest_ensemble_daily": ENSEMBLE_DAILY_SQL,
     "evaluate_catalog": EVALUATE_CATALOG_SQL,
+    "rejected_ensemble_files": REJECTED_ENSEMBLE_FILES_SQL,
+    "excluded_ensemble_files": EXCLUDED_ENSEMBLE_FILES_SQL,
     "ingest_urban_subdaily": QS.INGEST_URBAN_SUBDAILY_SQL,
     "urban_daily_max": QS.URBAN_DAILY_MAX_SQL,
     "ingest_observed_regridded": QS.INGEST_OBSERVED_REGRIDDED_SQL,
