@@ -26,6 +26,10 @@ from sparkclim.sources.tables import Archive
 
 CHANGES = "changes"
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_metadata(archive: Archive, project: str = "ens5", frequency: str = "day") -> DataFrame:
     """Fixed per-file lookup for the stream: counted, readable ensemble files
@@ -59,6 +63,13 @@ def start_daily_stream(values: DataFrame, archive: Archive, table_path: str, che
     ``checkpoint_path`` must be a shared folder; after a stop, starting again
     with the same folders resumes without loss or duplicates.
     """
+    spark = values.sparkSession
+    # Without a watermark the state keeps every (run, cell, day) seen, which
+    # grows with the archive: keep it in RocksDB (local disk plus checkpointed
+    # files) rather than on the executor heap, unless the session names
+    # another provider than the heap one.
+    if not spark.conf.get(STATE_PROVIDER_KEY, None) or spark.conf.get(STATE_PROVIDER_KEY) == HEAP_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     updates = daily_updates(values, archive)
     writer = (
         updates.writeStream.outputMode("update")
