@@ -151,13 +151,11 @@ def ensemble_daily(archive: Archive, project: str = "ens5", frequency: str = "da
 
     With ``series_groups`` the rows also carry ``base_run_id`` (the run's
     historical run) and ``group_run_id`` (that run, or the run itself), and
-    the value rows are hash-partitioned by ``(group_run_id, cell_id)`` before
-    the daily pivot. Every later step of an indicator plan (series windows,
-    yearly and series aggregates, the baseline lookup) groups by a superset of
-    those columns, so the whole plan, ingest included, has a single exchange
-    of the value table. The pivot gains little from a map-side combine anyway:
-    each file holds one variable, so the rows of one day meet only after the
-    shuffle.
+    the daily rows come out hash-partitioned by ``(group_run_id, cell_id)``.
+    Every later step of an indicator plan (series windows, yearly and series
+    aggregates, the baseline lookup) groups by a superset of those columns,
+    so it adds no exchange: the whole plan, ingest included, shuffles value
+    rows twice (see :func:`daily_from_values`).
     """
     meta = ensemble_file_metadata(archive, project, frequency)
     group_keys: list[str] = []
@@ -180,18 +178,22 @@ def ensemble_daily(archive: Archive, project: str = "ens5", frequency: str = "da
     return daily
 
 
-def daily_from_values(v: DataFrame, group_keys: list[str] | None = None) -> DataFrame:
+def daily_from_values(v: DataFrame, group_keys: list[str] | None = None, streaming: bool = False) -> DataFrame:
     """Pivot decoded value rows (joined to file metadata) into daily rows.
 
-    ``group_keys`` are per-run columns carried into the output. Rows are
-    hash-partitioned once, by ``(group_run_id, cell_id)`` when the group keys
-    include ``group_run_id`` and by ``(run_id, cell_id)`` otherwise, and
-    aggregated inside those partitions: per run, cell, day and variable, a
-    non-missing copy wins, then the latest delivery. Raw rows are shuffled
-    rather than partial aggregates, because each file holds one variable and
-    the partial buffers (eight values with their orderings) are wider than
-    the rows. The day number is computed in its own projection so that the
-    calendar arithmetic reads a column instead of repeating the expression.
+    ``group_keys`` are per-run columns carried into the output. Per run,
+    cell, day and variable one value is kept: a non-missing copy wins, then
+    the latest delivery. That choice is made first, in an aggregate whose
+    partial step runs before its shuffle, so repeated copies collapse where
+    they are read and a hot group of copies never reaches one task whole.
+    The surviving values are then hash-partitioned by
+    ``(group_run_id, cell_id)`` (or ``(run_id, cell_id)``) and spread into
+    one column per variable inside those partitions, which later series
+    windows reuse. With ``streaming`` the two steps are one aggregate, as a
+    stream allows only one.
+
+    The day number is computed in its own projection so that the calendar
+    arithmetic reads a column instead of repeating the expression.
     """
     group_keys = list(group_keys or [])
     if "var_code" not in v.columns:
@@ -209,10 +211,16 @@ def daily_from_values(v: DataFrame, group_keys: list[str] | None = None) -> Data
     ).filter(
         F.col("cutoff").isNull() | (cal.ymd_key(F.col("year"), F.col("month"), F.col("day")) <= F.col("cutoff"))
     ).drop("cutoff")
+    keys = [*group_keys, *DAILY_KEYS]
+    if streaming:
+        aggs = [_latest(F.col("w"), F.col("var_code") == i, F.col("order")).alias(name)
+                for i, name in enumerate(DAILY_VARIABLES)]
+        return rows.groupBy(*keys).agg(*aggs)
     cluster = ["group_run_id", "cell_id"] if "group_run_id" in group_keys else ["run_id", "cell_id"]
-    aggs = [_latest(F.col("w"), F.col("var_code") == i, F.col("order")).alias(name)
-            for i, name in enumerate(DAILY_VARIABLES)]
-    return rows.repartition(*cluster).groupBy(*group_keys, *DAILY_KEYS).agg(*aggs)
+    chosen = rows.groupBy(*keys, "var_code").agg(F.max_by(F.col("w"), F.col("order")).alias("w"))
+    return chosen.repartition(*cluster).groupBy(*keys).agg(
+        *[F.max(F.when(F.col("var_code") == i, F.col("w"))).alias(name) for i, name in enumerate(DAILY_VARIABLES)]
+    )
 
 
 def write_daily_table(daily: DataFrame, path: str, mode: str = "overwrite") -> None:

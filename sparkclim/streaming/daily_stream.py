@@ -41,7 +41,7 @@ def daily_updates(values: DataFrame, archive: Archive) -> DataFrame:
     """The streaming aggregate of day rows (same rules as the batch ingest)."""
     meta = F.broadcast(stream_metadata(archive))
     v = values.select("file_id", "cell_id", "time_value", "value", "ingested_at").join(meta, "file_id")
-    return I.daily_from_values(v)
+    return I.daily_from_values(v, streaming=True)
 
 
 def _upsert(table_path: str):

@@ -17,19 +17,29 @@ def _value_exchanges(plan: str) -> list[str]:
             or "Exchange SinglePartition" in line]
 
 
-def test_indicator_has_one_exchange_of_values(spark):
+def _value_shuffles(plan: str) -> tuple[list[str], list[str]]:
+    """Exchanges of value rows: the one after the map-side choice among
+    copies, and the one by series group."""
+    lines = [line for line in _value_exchanges(plan) if "group_run_id" in line]
+    dedupe = [line for line in lines if "var_code" in line]
+    series = [line for line in lines if "var_code" not in line]
+    return dedupe, series
+
+
+def test_indicator_shuffles_values_twice(spark):
     plan = _plan(jobs.longest_dry_spell(spark, table_folder("sf0.001")))
-    big = [line for line in _value_exchanges(plan) if "group_run_id" in line]
-    assert len(big) == 1, big
+    dedupe, series = _value_shuffles(plan)
+    assert len(dedupe) == 1 and len(series) == 1, (dedupe, series)
+    assert "REPARTITION_BY_COL" in series[0]
     assert "SinglePartition" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_catalog_has_one_exchange_of_values(spark):
+def test_catalog_shuffles_values_twice(spark):
     plan = _plan(jobs.evaluate_catalog(spark, table_folder("sf0.001")))
-    big = [line for line in _value_exchanges(plan) if "group_run_id" in line]
-    assert len(big) == 1, big
-    assert "CartesianProduct" not in plan
+    dedupe, series = _value_shuffles(plan)
+    assert len(dedupe) == 1 and len(series) == 1, (dedupe, series)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_value_scan_reads_only_needed_columns(spark):
