@@ -6,8 +6,9 @@ climate indicators per season and period, with the change from a baseline.
 
 Layout:
 
-- ``sources``: reading the archive tables, the indicator catalog, file lists
-  and the ingest jobs that build the daily table.
+- ``sources``: reading the archive tables, decoding gridded files, the
+  indicator catalog, listing rules, file lists and the ingest jobs that build
+  the daily table.
 - ``functions``: column expressions (calendars, units, globs, derived
   variables) that stay inside Spark's code generation.
 - ``operators``: reusable DataFrame transformations (series slicing, rolling
