@@ -2,16 +2,16 @@
 
 The result table is stored in versions (``version=<n>`` folders) with a
 pointer dataset (``_current``) naming the live one, and a fingerprint per
-run of the daily table it was computed from (``_fingerprints``). A refresh:
+run of the value rows it was computed from (``_fingerprints``). A refresh:
 
-1. computes the new daily table and its per-run fingerprints (one
-   aggregate: row count and an order-independent hash sum),
+1. computes per-run fingerprints straight from the value rows (one scan and
+   a map-side aggregate: row count and an order-independent hash sum),
 2. finds runs that changed, appeared or lost all their days,
 3. widens that set to whole baseline groups (a historical run and every run
    compared with it), because a changed historical run changes its
    scenarios' deltas,
-4. recomputes the catalog for those groups only and keeps the stored rows
-   of every other run,
+4. ingests and evaluates those groups only and keeps the stored rows of
+   every other run,
 5. writes the merged result as the next version and then moves the pointer.
 
 A refresh stopped before step 5 leaves the pointer on the old version; the
@@ -25,14 +25,31 @@ from pyspark.sql import functions as F
 
 from sparkclim.operators.series import base_runs
 from sparkclim.plans.catalog import RESULT_COLUMNS, evaluate_catalog
-from sparkclim.sources.ingest import DAILY_KEYS, DAILY_VARIABLES, ensemble_daily
+from sparkclim.session import small
+from sparkclim.sources.ingest import ensemble_daily, ensemble_file_metadata
 from sparkclim.sources.tables import Archive
 
 
-def run_fingerprints(daily: DataFrame) -> DataFrame:
-    """Per run: number of day rows and the sum of row hashes."""
-    h = F.xxhash64(*DAILY_KEYS, *[c for c in DAILY_VARIABLES if c in daily.columns])
-    return daily.groupBy("run_id").agg(
+def run_fingerprints(archive: Archive) -> DataFrame:
+    """Per ensemble run: the number of counted value rows and an
+    order-independent checksum (a sum of row hashes) over those rows and the
+    decoding fields of their files.
+
+    It reads the value table once with a narrow aggregate that combines
+    map-side down to one row per run, so finding what changed costs a scan,
+    not an ingest. A row that arrives, changes or disappears, a file that a
+    rule now drops, or a changed unit, calendar or cutoff all change it.
+    """
+    meta = ensemble_file_metadata(archive)
+    files = meta.select(
+        "file_id", "run_id",
+        F.xxhash64("file_id", "var_name", "kind", "scale", "offset", "epoch_dn", "cutoff").alias("file_hash"),
+    )
+    rows = archive.grid_values.select("file_id", "cell_id", "time_value", "value", "ingested_at").join(
+        small(files, archive.archive_files), "file_id"
+    )
+    h = F.xxhash64("file_hash", "cell_id", "time_value", "value", "ingested_at")
+    return rows.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(h.cast("decimal(38,0)")).alias("checksum")
     )
 
@@ -81,19 +98,20 @@ def write_version(spark: SparkSession, path: str, version: int, results: DataFra
 
 def store_results(archive: Archive, path: str) -> None:
     """Compute the catalog from scratch and store it as the first version."""
-    daily = ensemble_daily(archive)
-    write_version(archive.spark, path, 1, evaluate_catalog(archive, daily), run_fingerprints(daily))
+    write_version(archive.spark, path, 1, evaluate_catalog(archive), run_fingerprints(archive))
 
 
 def refresh_results(archive: Archive, path: str) -> DataFrame:
-    """Bring the stored results up to date with ``archive``; returns them."""
+    """Bring the stored results up to date with ``archive``; returns them.
+
+    Only the value rows of the affected runs are ingested again: their files
+    are a small semi-join filter on the value table."""
     spark = archive.spark
     old_version = current_version(spark, path)
     if old_version is None:
         store_results(archive, path)
         return read_results(spark, path)
-    daily = ensemble_daily(archive)
-    new_fp = run_fingerprints(daily)
+    new_fp = run_fingerprints(archive)
     old_fp = _fingerprints(spark, path, old_version)
     changed = (
         old_fp.alias("o")
@@ -109,7 +127,9 @@ def refresh_results(archive: Archive, path: str) -> DataFrame:
     )
     touched_groups = groups.join(changed, "run_id").select("group_run_id").distinct()
     affected = groups.join(touched_groups, "group_run_id").select("run_id").unionByName(changed).distinct()
-    fresh = evaluate_catalog(archive, daily.join(affected, "run_id", "left_semi"))
+    affected_files = ensemble_file_metadata(archive).join(affected, "run_id", "left_semi").select("file_id")
+    values = archive.grid_values.join(small(affected_files, archive.archive_files), "file_id", "left_semi")
+    fresh = evaluate_catalog(archive, ensemble_daily(archive, values=values, series_groups=True))
     kept = read_results(spark, path).join(affected, "run_id", "left_anti")
     merged = kept.unionByName(fresh.select(*RESULT_COLUMNS))
     write_version(spark, path, old_version + 1, merged, new_fp)
