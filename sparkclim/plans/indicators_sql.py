@@ -269,3 +269,14 @@ LEFT JOIN valued b
   ON b.indicator = v.indicator AND b.run_id = br.base_run_id AND b.cell_id = v.cell_id
  AND b.season = v.season AND b.period = 'base'
 """
+
+# Spread of each catalog indicator across the runs of one experiment.
+ENSEMBLE_STATISTICS_SQL = f"""
+WITH catalog_results AS ({EVALUATE_CATALOG_SQL})
+SELECT c.indicator, r.experiment, c.cell_id, c.season, c.period,
+       count(c.value) AS n_runs, avg(c.value) AS value_mean, min(c.value) AS value_min,
+       max(c.value) AS value_max, CAST(median(c.value) AS DOUBLE) AS value_median,
+       avg(c.delta) AS delta_mean, CAST(median(c.delta) AS DOUBLE) AS delta_median
+FROM catalog_results c JOIN model_runs r ON r.run_id = c.run_id
+GROUP BY c.indicator, r.experiment, c.cell_id, c.season, c.period
+"""

@@ -100,6 +100,13 @@ def evaluate_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return C.evaluate_catalog(Archive(spark, folder))
 
 
+def ensemble_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of every catalog indicator and its change across the runs of
+    each experiment, per cell, season and period."""
+    a = Archive(spark, folder)
+    return C.ensemble_statistics(C.evaluate_catalog(a), a.model_runs)
+
+
 # ---------------------------------------------------------------------------
 # Ingest of the other products
 

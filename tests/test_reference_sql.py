@@ -14,7 +14,7 @@ from support import duck, table_folder
 from sparkclim.operators import quality_sql as QS
 from sparkclim.plans import daily_sql as DS
 from sparkclim.plans import jobs
-from sparkclim.plans.indicators_sql import EVALUATE_CATALOG_SQL, INDICATOR_SQL
+from sparkclim.plans.indicators_sql import ENSEMBLE_STATISTICS_SQL, EVALUATE_CATALOG_SQL, INDICATOR_SQL
 from sparkclim.sources import listing_sql as LS
 from sparkclim.sources.ensemble_daily_sql import (
     ENSEMBLE_DAILY_SQL,
@@ -25,6 +25,7 @@ from sparkclim.sources.ensemble_daily_sql import (
 REFERENCE_SQL = {
     "ingest_ensemble_daily": ENSEMBLE_DAILY_SQL,
     "evaluate_catalog": EVALUATE_CATALOG_SQL,
+    "ensemble_statistics": ENSEMBLE_STATISTICS_SQL,
     "rejected_ensemble_files": REJECTED_ENSEMBLE_FILES_SQL,
     "excluded_ensemble_files": EXCLUDED_ENSEMBLE_FILES_SQL,
     "ingest_urban_subdaily": QS.INGEST_URBAN_SUBDAILY_SQL,
