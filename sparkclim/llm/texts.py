@@ -24,11 +24,14 @@ def lower_words(text: str | None) -> list[bytes]:
 
 
 def bounded_slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of a batch whose texts hold about ``max_bytes``, one row at least."""
-    lengths = np.asarray(
-        pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    )
-    ends = np.cumsum(lengths)
+    """Consecutive slices of a batch whose texts hold about ``max_bytes``, one row at least.
+
+    ``column`` has the texts or their sizes.
+    """
+    sizes = batch.column(column)
+    if not pa.types.is_integer(sizes.type):
+        sizes = pc.binary_length(sizes)
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
