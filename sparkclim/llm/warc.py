@@ -1,8 +1,8 @@
 """WARC archives written and read by Spark: segmented records with chunked HTTP bodies.
 
 Spark's text writer and reader move the files, so they lie on any storage
-that Spark knows, and lost tasks leave nothing behind. A record is one line
-whose line separator is the empty line that ends a record.
+that Spark knows, and lost tasks leave nothing behind. A record is one line:
+written, it ends with an empty line; read, it starts after the version.
 """
 
 from __future__ import annotations
@@ -16,19 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkclim.llm.texts import map_batches
+from sparkclim.session import checkpoint_dir
 
 VERSION = b"WARC/1.1\r\n"
 RECORD_END = b"\r\n\r\n"
-BETWEEN = RECORD_END + VERSION
 CHUNK = 8_192
 SEGMENT = 32_768
 LEAST_SHARED = 1_000
 
 
 def chunked(payload: bytes) -> bytes:
-    """Chunked transfer framing. No chunk holds what separates records, so readers may split files there."""
+    """Chunked transfer framing. No chunk holds the line that starts a record, so readers may split files there."""
     out = []
-    for part in re.split(b"(?<=\r\n\r\nWARC)(?=/1.1\r\n)", payload):
+    for part in re.split(rb"(?<=WARC)(?=/1\.1\r\n)", payload):
         out += [b"%x\r\n%b\r\n" % (len(c), c) for c in (part[at:at + CHUNK] for at in range(0, len(part), CHUNK))]
     return b"".join(out) + b"0\r\n\r\n"
 
@@ -85,23 +85,25 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     the largest id is stored and the others refer to it. Records longer than
     ``SEGMENT`` bytes are split into segments.
 
-    A null page is empty. Rows that repeat an id count as one page, with the
-    greatest of their texts. An empty table writes no record. Other columns are
+    A null page is empty. Rows that repeat an id count as one page, with one of
+    their texts. An empty table writes no record. Other columns are
     ignored.
     """
-    rows = pages.select(F.col(id_column).cast("string").alias("id"), F.col(id_column).alias("rank"), F.col(uri_column).alias("uri"),
-                        F.coalesce(F.col(html_column), F.lit("")).alias("html"))
-    rows = rows.groupBy("id", "rank").agg(F.max("uri").alias("uri"), F.max("html").alias("html"))
-    shared = rows.where(F.octet_length("html") >= LEAST_SHARED).select("id", "rank", F.sha1(F.col("html").cast("binary")).alias("digest"))
-    stored = shared.groupBy("digest").agg(F.max("rank").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    revisits = shared.join(stored, "digest").where("rank < first").select("id", F.col("first").cast("string").alias("first"))
-    rows = rows.join(revisits, "id", "left").select("id", "uri", "html", "first", F.sha1(F.col("html").cast("binary")).alias("digest"))
+    checkpoint_dir(pages.sparkSession)
+    rows = pages.select(
+        F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("id"), F.col(id_column).alias("rank"), F.col(uri_column).alias("uri"),
+        F.coalesce(F.col(html_column), F.lit("")).alias("html"),
+    ).withColumn("digest", F.sha1(F.col("html").cast("binary")))
+    known = rows.groupBy("id").agg(F.max(F.struct("digest", F.octet_length("html").alias("size"), "rank")).alias("page")).select("id", "page.*").checkpoint()
+    stored = known.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.max("rank").alias("first"))
+    refers = F.when(F.col("rank") < F.col("first"), F.col("first").cast("string")).alias("first")
+    rows = rows.join(known.join(stored, "digest", "left").select("id", "digest", refers), ["id", "digest"]).dropDuplicates(["id", "digest"])
 
     def written(batch: pa.RecordBatch) -> dict:
         out: list[bytes] = []
         for r in batch.to_pylist():
             refers_to = None if r["first"] is None else f"urn:page:{r['first']}"
-            out += records(f"urn:page:{r['id'] or ''}", r["uri"], r["html"].encode(), r["digest"], refers_to, date)
+            out += records(f"urn:page:{r['id']}", r["uri"], r["html"].encode(), r["digest"], refers_to, date)
         return {"record": out}
 
     lines = map_batches(rows, written, "record binary", "html").select(F.col("record").cast("string").alias("value"))
@@ -117,7 +119,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     in the order of their numbers. ``complete`` is false, and ``payload`` null, if
     a segment is missing, a length differs or the chunks don't fit together.
     """
-    lines = spark.read.option("lineSep", BETWEEN.decode()).text(folder).select(F.col("value").cast("binary").alias("value"))
+    lines = spark.read.option("lineSep", VERSION.decode()).text(folder).where("value != ''").select(F.col("value").cast("binary").alias("value"))
     schema = ("record_id string, uri string, record_type string, refers_to string, payload_digest string, origin string, "
               "number int, total long, whole boolean, block binary")
     parsed = map_batches(lines, _parse, schema, "value")
@@ -139,7 +141,7 @@ def _parse(batch: pa.RecordBatch) -> dict:
              "total": "warc-segment-total-length"}
     out: dict[str, list] = {name: [] for name in [*names, "whole", "block"]}
     for value in batch.column("value").to_pylist():
-        head, _, block = value.removeprefix(VERSION).partition(RECORD_END)
+        head, _, block = value.partition(RECORD_END)
         fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode(errors="replace").split("\r\n"))}
         for name, field in names.items():
             found = fields.get(field)
