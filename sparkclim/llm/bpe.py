@@ -23,8 +23,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: texts with later characters are split by the tokenizers library itself.
 SAME_CLASSES = "՗"
 
-#: Pieces whose ids a worker keeps.
-KEPT_PIECES = 300_000
+#: Pieces whose ids a worker keeps, and pieces encoded at a time.
+KEPT_PIECES = 150_000
+NEW_PIECES = 5_000
 
 
 def byte_characters() -> list[str]:
@@ -76,8 +77,10 @@ class Encoder:
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
         new = list(set(chain.from_iterable(pieces)) - self.known.keys())
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        for at in range(0, len(new), NEW_PIECES):
+            part = new[at:at + NEW_PIECES]
+            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[piece] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
 
@@ -115,7 +118,7 @@ def encode(docs: DataFrame, ranks_path: str, text_column: str = "text", offsets:
         return out
 
     schema = kept.schema.toDDL() + "".join(f", {name} {kind}" for name, kind in added.items())
-    return map_batches(kept, encoded, schema, text_column)
+    return map_batches(kept, encoded, schema, text_column, max_bytes=1_000_000)
 
 
 def starts(text: str, ids: bytes, lengths: np.ndarray) -> np.ndarray:
