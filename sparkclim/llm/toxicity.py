@@ -25,6 +25,7 @@ HIDDEN = 12
 WINDOW = 64
 STRIDE = 32
 WINDOWS_AT_ONCE = 4096
+WORDS_AT_ONCE = 16_384
 
 
 def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,8 +86,14 @@ class Network:
     def embed(self, features: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
         """Input vector of each word: its own and the mean of its character n-grams'."""
         buckets, grams, starts = features
-        sizes = np.diff(np.append(starts, len(grams)))[:, None]
-        return np.concatenate([self.p["word"][buckets], np.add.reduceat(self.p["character"][grams], starts) / sizes], axis=1)
+        ends = np.append(starts[1:], len(grams))
+        out = np.empty((len(buckets), 2 * WIDTH), self.p["word"].dtype)
+        out[:, :WIDTH] = self.p["word"][buckets]
+        for at in range(0, len(buckets), WORDS_AT_ONCE):
+            first, last = starts[at:at + WORDS_AT_ONCE], ends[at:at + WORDS_AT_ONCE]
+            sums = np.add.reduceat(self.p["character"][grams[first[0]:last[-1]]], first - first[0])
+            out[at:at + WORDS_AT_ONCE, WIDTH:] = sums / (last - first)[:, None]
+        return out
 
     def forward(self, projected: np.ndarray, rows: np.ndarray, keep: bool = False):
         """Logit of each window. ``projected`` holds each word's gate inputs in both directions."""
