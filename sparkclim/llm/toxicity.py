@@ -178,11 +178,12 @@ class Network:
         return sigmoid(best.astype(np.float64))
 
 
-def train(texts: list[str], labels: list[int], rounds: int = 10, batch: int = 64, rate: float = 0.01, seed: int = 0) -> Network:
+def train(texts: list[str], labels: list[int], updates: int = 300, batch: int = 64, rate: float = 0.01, seed: int = 0) -> Network:
     """Train on labelled texts: a text is toxic if its most toxic window is.
 
     Every round picks the window of each text that scores highest, and another
-    one of each clean text, and fits these by Adam. Classes weigh alike in the
+    one of each clean text, and fits these by Adam, until there have been about
+    ``updates`` batches. Classes weigh alike in the
     choice of batches only as far as the sample holds them alike.
     """
     network, rng = Network(seed), np.random.default_rng(seed)
@@ -196,7 +197,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 10, batch: int = 64
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.p.items()}
     firsts, step, features = np.searchsorted(owner, np.arange(len(texts))), 0, word_features(words)
     sizes = np.diff(np.append(features[2], len(features[1])))
-    for turn in range(rounds):
+    for turn in range(max(3, min(30, round(updates * batch / (1.5 * len(texts)))))):
         logits = rng.random(len(rows)).astype(np.float32)
         if turn:
             projected = network.project(network.embed(features))
