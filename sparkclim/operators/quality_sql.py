@@ -63,7 +63,7 @@ SELECT DISTINCT file_id, time_value, year, month, day, hour FROM decoded"""
 TIME_DUPLICATE_REPORT_SQL = f"""WITH {FILE_AXES_CTE}, {DECODED_CTE}
 SELECT run_id, var_name, cell_id, year, month, day, count(*) AS n_rows, count(DISTINCT file_id) AS n_files,
        count(DISTINCT clean) AS n_values
-FROM decoded WHERE run_id IS NOT NULL
+FROM decoded WHERE run_id IS NOT NULL AND dn IS NOT NULL
 GROUP BY run_id, var_name, cell_id, year, month, day HAVING count(*) > 1"""
 
 RUN_FILE_COVERAGE_SQL = f"""WITH {FILE_AXES_CTE}, {DECODED_CTE},

@@ -20,6 +20,7 @@ rerun overwrites the unfinished version, so no row is duplicated.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,9 @@ def current_version(spark: SparkSession, path: str) -> int | None:
     """The live version number, or None for an empty table."""
     try:
         rows = spark.read.parquet(f"{_root(path)}/_current").collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return int(rows[0]["version"]) if rows else None
 
