@@ -62,6 +62,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
+def sum_rows(values: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the rows of ``values`` that share a place, for ``n`` places."""
+    return np.stack([np.bincount(at, column, minlength=n) for column in values.T], axis=1).astype(values.dtype)
+
+
 class Network:
     """Parameters with the forward and backward pass."""
 
@@ -140,25 +145,26 @@ class Network:
         g["recurrent"] = np.zeros_like(p["recurrent"])
         for way in (0, 1):
             d_h = np.zeros((len(rows), HIDDEN), projected.dtype)
+            d_inputs = np.zeros((WINDOW, len(rows), 3 * HIDDEN), projected.dtype)
             for t in reversed(range(WINDOW)) if way == 0 else range(WINDOW):
                 h, z, r, c, u, there = gates[way][t]
                 d_h = d_h + d_joined[t, :, way * HIDDEN:(way + 1) * HIDDEN]
                 d_new = np.where(there, d_h, 0)
                 d_c = d_new * (1 - z) * (1 - c**2)
                 d_gates = np.concatenate([d_new * (h - c) * z * (1 - z), d_c * u * r * (1 - r)], axis=1)
-                np.add.at(d_projected[:, way], rows[:, t], np.concatenate([d_gates, d_c], axis=1))
+                d_inputs[t] = np.concatenate([d_gates, d_c], axis=1)
                 d_u = np.concatenate([d_gates, d_c * r], axis=1)
                 g["recurrent"][way] += h.T @ d_u
                 d_h = np.where(there, d_new * z, d_h) + d_u @ p["recurrent"][way].T
+            d_projected[:, way] = sum_rows(d_inputs.reshape(-1, 3 * HIDDEN), rows.T.reshape(-1) % len(projected), len(projected))
         d_projected = d_projected[:-1]
         g["bias"] = d_projected.sum(axis=0)
         g["input"] = np.einsum("vi,vwg->wig", embedded, d_projected)
         d_embedded = np.einsum("vwg,wig->vi", d_projected, p["input"])
         buckets, grams, starts = features
         sizes = np.diff(np.append(starts, len(grams)))
-        g["word"], g["character"] = np.zeros_like(p["word"]), np.zeros_like(p["character"])
-        np.add.at(g["word"], buckets, d_embedded[:, :WIDTH])
-        np.add.at(g["character"], grams, np.repeat(d_embedded[:, WIDTH:] / sizes[:, None], sizes, axis=0))
+        g["word"] = sum_rows(d_embedded[:, :WIDTH], buckets, WORD_BUCKETS)
+        g["character"] = sum_rows(np.repeat(d_embedded[:, WIDTH:] / sizes[:, None], sizes, axis=0), grams, CHARACTER_BUCKETS)
         return loss, g
 
     def project(self, embedded: np.ndarray) -> np.ndarray:
