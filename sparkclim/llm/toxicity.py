@@ -1,13 +1,13 @@
 """Toxicity scores by a bidirectional gated recurrent network with attention pooling.
 
-The network reads words; each is the sum of what its word bucket and its
-character n-grams say, so unseen forms of a known insult still count. It is
-small enough to be trained in numpy on the driver.
+The network reads words, each by its own vector, if enough training texts hold
+it, and by those of its character n-grams, so unseen forms of a known insult
+still count. It is small enough to be trained in numpy on the driver.
 """
 
 from __future__ import annotations
 
-import zlib
+from collections import Counter
 from itertools import chain
 
 import numpy as np
@@ -18,29 +18,31 @@ from pyspark.sql import functions as F
 from sparkclim.llm.samples import labelled_sample
 from sparkclim.llm.texts import lower_words, map_batches
 
-WORD_BUCKETS = 1 << 13
-CHARACTER_BUCKETS = 1 << 13
-WIDTH = 12
+CHARACTER_BUCKETS = 1 << 16
+#: Lengths of character n-grams, in bytes.
+GRAMS = range(3, 8)
+#: Fills the space between words; never part of UTF-8.
+GAP = 0xFF
+#: Words and n-grams that fewer training texts hold have no vector of their own.
+LEAST_TEXTS = 5
+WIDTH = 6
 HIDDEN = 12
-WINDOW = 64
-STRIDE = 32
-WINDOWS_AT_ONCE = 4096
+WINDOW = 32
+STRIDE = 16
+WINDOWS_AT_ONCE = 1024
 WORDS_AT_ONCE = 16_384
 
 
-def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bucket of each word; buckets of its n-grams of one to four bytes from each byte on, and where these start."""
-    data = np.frombuffer(b"".join(b"^" + w + b"$\0\0" for w in words), np.uint8).astype(np.uint32)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 4
-    starts = np.cumsum(lengths) - lengths
-    grams, hashed = [], np.zeros(len(data), np.uint32)
-    for n in range(4):
-        hashed = hashed * np.uint32(0x01000193) + np.concatenate([data[n:], np.zeros(n, np.uint32)]) + np.uint32(n)
-        if n:
-            grams.append((hashed * np.uint32(0x9E3779B1)) >> np.uint32(19))
-    grams = np.stack(grams, axis=1).reshape(-1)
-    buckets = np.fromiter((zlib.crc32(w) % WORD_BUCKETS for w in words), np.int64, len(words))
-    return buckets, grams, starts * 3
+def character_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the n-grams from each byte of each word on, its ends marked, and where each word's start."""
+    data = np.frombuffer(b"".join(b"^" + w + b"$" + bytes([GAP]) * GRAMS[-1] for w in words), np.uint8).astype(np.uint32)
+    inside, grams, hashed = np.flatnonzero(data != GAP), [], np.zeros(len(data), np.uint32)
+    for n in range(GRAMS[-1]):
+        hashed = hashed * np.uint32(0x01000193) + np.concatenate([data[n:], np.zeros(n, np.uint32)])
+        if n + 1 in GRAMS:
+            grams.append((hashed[inside] * np.uint32(0x9E3779B1)) >> np.uint32(16))
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    return np.stack(grams, axis=1).reshape(-1), (np.cumsum(lengths) - lengths) * len(GRAMS)
 
 
 def windows(length: int) -> list[int]:
@@ -70,14 +72,15 @@ def sum_rows(values: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
 class Network:
     """Parameters with the forward and backward pass."""
 
-    def __init__(self, seed: int = 0, kind: type = np.float32):
+    def __init__(self, seed: int = 0, kind: type = np.float32, vocabulary: list[bytes] = ()):
         rng = np.random.default_rng(seed)
+        self.numbers = {w: i for i, w in enumerate(vocabulary, 1)}
 
         def normal(*shape, scale):
             return (rng.standard_normal(shape) * scale).astype(kind)
 
         self.p = {
-            "word": normal(WORD_BUCKETS, WIDTH, scale=0.1),
+            "word": normal(len(vocabulary) + 1, WIDTH, scale=0.1),
             "character": normal(CHARACTER_BUCKETS, WIDTH, scale=0.1),
             "input": normal(2, 2 * WIDTH, 3 * HIDDEN, scale=0.3),
             "bias": np.zeros((2, 3 * HIDDEN), kind),
@@ -88,8 +91,12 @@ class Network:
             "shift": np.zeros(1, kind),
         }
 
+    def features(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of each word, 0 if it has none, and its character n-grams."""
+        return np.fromiter((self.numbers.get(w, 0) for w in words), np.int64, len(words)), *character_features(words)
+
     def embed(self, features: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-        """Input vector of each word: its own and the mean of its character n-grams'."""
+        """Input vector of each word: its own and the sum of its character n-grams', over the root of their number."""
         buckets, grams, starts = features
         ends = np.append(starts[1:], len(grams))
         out = np.empty((len(buckets), 2 * WIDTH), self.p["word"].dtype)
@@ -97,7 +104,7 @@ class Network:
         for at in range(0, len(buckets), WORDS_AT_ONCE):
             first, last = starts[at:at + WORDS_AT_ONCE], ends[at:at + WORDS_AT_ONCE]
             sums = np.add.reduceat(self.p["character"][grams[first[0]:last[-1]]], first - first[0])
-            out[at:at + WORDS_AT_ONCE, WIDTH:] = sums / (last - first)[:, None]
+            out[at:at + WORDS_AT_ONCE, WIDTH:] = sums / np.sqrt(last - first)[:, None]
         return out
 
     def forward(self, projected: np.ndarray, rows: np.ndarray, keep: bool = False):
@@ -163,8 +170,8 @@ class Network:
         d_embedded = np.einsum("vwg,wig->vi", d_projected, p["input"])
         buckets, grams, starts = features
         sizes = np.diff(np.append(starts, len(grams)))
-        g["word"] = sum_rows(d_embedded[:, :WIDTH], buckets, WORD_BUCKETS)
-        g["character"] = sum_rows(np.repeat(d_embedded[:, WIDTH:] / sizes[:, None], sizes, axis=0), grams, CHARACTER_BUCKETS)
+        g["word"] = sum_rows(d_embedded[:, :WIDTH], buckets, len(self.p["word"]))
+        g["character"] = sum_rows(np.repeat(d_embedded[:, WIDTH:] / np.sqrt(sizes)[:, None], sizes, axis=0), grams, CHARACTER_BUCKETS)
         return loss, g
 
     def project(self, embedded: np.ndarray) -> np.ndarray:
@@ -176,7 +183,7 @@ class Network:
         """Probability that each text is toxic: that of its most toxic window."""
         words = list(set(chain.from_iterable(texts)))
         place = {w: i for i, w in enumerate(words)}
-        projected = self.project(self.embed(word_features(words)) if words else np.zeros((0, 2 * WIDTH), np.float32))
+        projected = self.project(self.embed(self.features(words)) if words else np.zeros((0, 2 * WIDTH), np.float32))
         rows, owner = window_matrix([np.fromiter(map(place.__getitem__, t), np.int64, len(t)) for t in texts])
         best = np.full(len(texts), -np.inf)
         for at in range(0, len(rows), WINDOWS_AT_ONCE):
@@ -184,27 +191,55 @@ class Network:
         return sigmoid(best.astype(np.float64))
 
 
-def train(texts: list[str], labels: list[int], updates: int = 300, batch: int = 64, rate: float = 0.01, seed: int = 0) -> Network:
+def shares(at: np.ndarray, owner: np.ndarray, labels: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """How much more often each of ``n`` features stands in toxic texts (log ratio of smoothed rates), and whether it is common."""
+    pairs = np.unique(at.astype(np.int64) * len(labels) + owner)
+    common = np.bincount(pairs // len(labels), minlength=n) >= LEAST_TEXTS
+    toxic, clean = (np.bincount(at[labels[owner] == y], minlength=n) for y in (1, 0))
+    ratio = np.log((toxic + 2) / (toxic.sum() + 2)) - np.log((clean + 2) / (clean.sum() + 2))
+    return np.where(common, ratio, 0), common
+
+
+def train(texts: list[str], labels: list[int], updates: int = 400, batch: int = 128, rate: float = 0.01, seed: int = 0) -> Network:
     """Train on labelled texts: a text is toxic if its most toxic window is.
 
-    Every round picks the window of each text that scores highest, and another
-    one of each clean text, and fits these by Adam, until there have been about
-    ``updates`` batches. Classes weigh alike in the
-    choice of batches only as far as the sample holds them alike.
+    Vectors of words and n-grams start from how much more often these stand in
+    toxic texts. Every round picks the window of each text that scores highest,
+    and another one of each clean text, and fits these by Adam, until there have
+    been about ``updates`` batches.
     """
-    network, rng = Network(seed), np.random.default_rng(seed)
+    rng, labels = np.random.default_rng(seed), np.array(labels, np.float32)
     tokens = [lower_words(t) for t in texts]
-    words = sorted(set(chain.from_iterable(tokens)))
+    counts = Counter(chain.from_iterable(map(set, tokens)))
+    network = Network(seed, vocabulary=sorted(w for w, n in counts.items() if n >= LEAST_TEXTS))
+    words = sorted(counts)
     if not words:
         return network
     place = {w: i for i, w in enumerate(words)}
-    rows, owner = window_matrix([np.array([place[w] for w in t], np.int64) for t in tokens])
-    labels = np.array(labels, np.float32)
-    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.p.items()}
-    firsts, step, features = np.searchsorted(owner, np.arange(len(texts))), 0, word_features(words)
+    numbered = [np.array([place[w] for w in t], np.int64) for t in tokens]
+    rows, owner = window_matrix(numbered)
+    features = network.features(words)
     sizes = np.diff(np.append(features[2], len(features[1])))
+
+    def grams_of(used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spans = sizes[used]
+        starts = np.cumsum(spans) - spans
+        return features[1][np.arange(spans.sum()) + np.repeat(features[2][used] - starts, spans)], starts
+
+    flat, source = np.concatenate(numbered), np.repeat(np.arange(len(texts)), [len(t) for t in numbered])
+    told, common = {}, {}
+    told["word"], common["word"] = shares(features[0][flat], source, labels, len(network.p["word"]))
+    common["word"][0] = False
+    told["character"], common["character"] = shares(grams_of(flat)[0], np.repeat(source, sizes[flat]), labels, CHARACTER_BUCKETS)
+    for k in told:
+        network.p[k][:, 0] = told[k]
+        network.p[k] *= common[k][:, None]
+    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.p.items()}
+    firsts, step = np.searchsorted(owner, np.arange(len(texts))), 0
+    embedded = network.embed(features)
+    strength = np.append(embedded[:, 0] + embedded[:, WIDTH], 0)
+    logits = np.sort(strength[rows], axis=1)[:, -3:].sum(axis=1)
     for turn in range(max(3, min(30, round(updates * batch / (1.5 * len(texts)))))):
-        logits = rng.random(len(rows)).astype(np.float32)
         if turn:
             projected = network.project(network.embed(features))
             logits = np.concatenate([network.forward(projected, rows[at:at + WINDOWS_AT_ONCE]) for at in range(0, len(rows), WINDOWS_AT_ONCE)])
@@ -217,15 +252,14 @@ def train(texts: list[str], labels: list[int], updates: int = 300, batch: int =
             if not len(used):
                 continue
             local = np.where(picked >= 0, np.searchsorted(used, picked), -1)
-            spans = sizes[used]
-            inside = np.arange(spans.sum()) - np.repeat(np.cumsum(spans) - spans, spans)
-            own = features[0][used], features[1][np.repeat(features[2][used], spans) + inside], np.cumsum(spans) - spans
+            own = features[0][used], *grams_of(used)
             _, gradient = network.gradient(own, network.embed(own), local, labels[owner[chosen[at:at + batch]]])
             step += 1
             for k, value in network.p.items():
                 mean, square = moments[k]
-                mean += 0.1 * (gradient[k] - mean)
-                square += 0.001 * (gradient[k] ** 2 - square)
+                change = gradient[k] * common[k][:, None] if k in common else gradient[k]
+                mean += 0.1 * (change - mean)
+                square += 0.001 * (change**2 - square)
                 value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return network
 

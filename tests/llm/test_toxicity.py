@@ -11,8 +11,8 @@ SCHEMA = "doc_id long, text string, score string"
 
 
 def test_gradient_equals_finite_differences():
-    network, rng = toxicity.Network(1, np.float64), np.random.default_rng(0)
-    features = toxicity.word_features([b"one", b"two", b"\xc3\xa9", b"insult"])
+    network, rng = toxicity.Network(1, np.float64, [b"one", b"insult"]), np.random.default_rng(0)
+    features = network.features([b"one", b"two", b"\xc3\xa9", b"insult"])
     rows = np.full((3, toxicity.WINDOW), -1)
     rows[0, :9], rows[1, :3], labels = rng.integers(0, 4, 9), [3, 0, 3], np.array([1.0, 0.0, 1.0])
 
