@@ -20,16 +20,18 @@ from sparkclim.llm.texts import lower_words, map_batches
 
 CHARACTER_BUCKETS = 1 << 16
 #: Lengths of character n-grams, in bytes.
-GRAMS = range(3, 8)
+GRAMS = (3, 5, 7)
 #: Fills the space between words; never part of UTF-8.
 GAP = 0xFF
-#: Words and n-grams that fewer training texts hold have no vector of their own.
+#: Words that fewer training texts hold have no vector of their own, nor have n-grams of words in so few.
 LEAST_TEXTS = 5
 WIDTH = 6
-HIDDEN = 12
+HIDDEN = 8
 WINDOW = 32
-STRIDE = 16
+STRIDE = 24
 WINDOWS_AT_ONCE = 1024
+#: Gate input at which a gate is shut, whatever the state adds.
+SHUT = 100
 WORDS_AT_ONCE = 16_384
 
 
@@ -47,7 +49,7 @@ def character_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def windows(length: int) -> list[int]:
     """Starts of overlapping windows that cover ``length`` words; one for an empty text."""
-    return [*range(0, max(1, length - STRIDE), STRIDE)]
+    return [*range(0, max(1, length - WINDOW + STRIDE), STRIDE)]
 
 
 def window_matrix(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -119,10 +121,9 @@ class Network:
                 zr = sigmoid(x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN])
                 z, r = zr[:, :HIDDEN], zr[:, HIDDEN:]
                 c = np.tanh(x[:, 2 * HIDDEN:] + r * u[:, 2 * HIDDEN:])
-                there = (rows[:, t] >= 0)[:, None]
                 if keep:
-                    gates[way][t] = (h, z, r, c, u[:, 2 * HIDDEN:], there)
-                h = np.where(there, c + z * (h - c), h)
+                    gates[way][t] = (h, z, r, c, u[:, 2 * HIDDEN:])
+                h = c + z * (h - c)
                 states[way, t] = h
         joined = np.concatenate([states[0], states[1]], axis=2)
         hidden = np.tanh(joined @ p["attention"])
@@ -154,15 +155,14 @@ class Network:
             d_h = np.zeros((len(rows), HIDDEN), projected.dtype)
             d_inputs = np.zeros((WINDOW, len(rows), 3 * HIDDEN), projected.dtype)
             for t in reversed(range(WINDOW)) if way == 0 else range(WINDOW):
-                h, z, r, c, u, there = gates[way][t]
+                h, z, r, c, u = gates[way][t]
                 d_h = d_h + d_joined[t, :, way * HIDDEN:(way + 1) * HIDDEN]
-                d_new = np.where(there, d_h, 0)
-                d_c = d_new * (1 - z) * (1 - c**2)
-                d_gates = np.concatenate([d_new * (h - c) * z * (1 - z), d_c * u * r * (1 - r)], axis=1)
+                d_c = d_h * (1 - z) * (1 - c**2)
+                d_gates = np.concatenate([d_h * (h - c) * z * (1 - z), d_c * u * r * (1 - r)], axis=1)
                 d_inputs[t] = np.concatenate([d_gates, d_c], axis=1)
                 d_u = np.concatenate([d_gates, d_c * r], axis=1)
                 g["recurrent"][way] += h.T @ d_u
-                d_h = np.where(there, d_new * z, d_h) + d_u @ p["recurrent"][way].T
+                d_h = d_h * z + d_u @ p["recurrent"][way].T
             d_projected[:, way] = sum_rows(d_inputs.reshape(-1, 3 * HIDDEN), rows.T.reshape(-1) % len(projected), len(projected))
         d_projected = d_projected[:-1]
         g["bias"] = d_projected.sum(axis=0)
@@ -175,9 +175,11 @@ class Network:
         return loss, g
 
     def project(self, embedded: np.ndarray) -> np.ndarray:
-        """Gate inputs of each word and, last, of a missing one."""
+        """Gate inputs of each word and, last, of a missing one, which shuts the gate that lets a state change."""
         gates = np.einsum("vi,wig->vwg", embedded, self.p["input"]) + self.p["bias"]
-        return np.concatenate([gates, np.zeros_like(gates[:1]) if len(gates) else np.zeros((1, 2, 3 * HIDDEN), gates.dtype)])
+        missing = np.zeros((1, 2, 3 * HIDDEN), gates.dtype)
+        missing[:, :, :HIDDEN] = SHUT
+        return np.concatenate([gates, missing])
 
     def score(self, texts: list[list[bytes]]) -> np.ndarray:
         """Probability that each text is toxic: that of its most toxic window."""
@@ -191,11 +193,13 @@ class Network:
         return sigmoid(best.astype(np.float64))
 
 
-def shares(at: np.ndarray, owner: np.ndarray, labels: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """How much more often each of ``n`` features stands in toxic texts (log ratio of smoothed rates), and whether it is common."""
-    pairs = np.unique(at.astype(np.int64) * len(labels) + owner)
-    common = np.bincount(pairs // len(labels), minlength=n) >= LEAST_TEXTS
-    toxic, clean = (np.bincount(at[labels[owner] == y], minlength=n) for y in (1, 0))
+def lean(at: np.ndarray, clean: np.ndarray, toxic: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """How much more often each of ``n`` features stands in toxic texts (log ratio of smoothed rates), and whether it is common.
+
+    ``at`` has the features of words that ``clean`` and ``toxic`` texts hold.
+    """
+    clean, toxic = np.bincount(at, clean, n), np.bincount(at, toxic, n)
+    common = clean + toxic >= LEAST_TEXTS
     ratio = np.log((toxic + 2) / (toxic.sum() + 2)) - np.log((clean + 2) / (clean.sum() + 2))
     return np.where(common, ratio, 0), common
 
@@ -205,19 +209,19 @@ def train(texts: list[str], labels: list[int], updates: int = 400, batch: int =
 
     Vectors of words and n-grams start from how much more often these stand in
     toxic texts. Every round picks the window of each text that scores highest,
-    and another one of each clean text, and fits these by Adam, until there have
-    been about ``updates`` batches.
+    and random others of clean texts, and fits these by Adam, until there have
+    been about ``updates`` batches. Windows are scored anew after 1, 2, 4, ... rounds.
     """
     rng, labels = np.random.default_rng(seed), np.array(labels, np.float32)
     tokens = [lower_words(t) for t in texts]
-    counts = Counter(chain.from_iterable(map(set, tokens)))
-    network = Network(seed, vocabulary=sorted(w for w, n in counts.items() if n >= LEAST_TEXTS))
-    words = sorted(counts)
+    holding = [Counter(chain.from_iterable(set(t) for t, y in zip(tokens, labels) if y == label)) for label in (0, 1)]
+    words = sorted(holding[0] | holding[1])
+    clean, toxic = (np.array([h[w] for w in words], np.int64) for h in holding)
+    network = Network(seed, vocabulary=[w for w, n in zip(words, clean + toxic) if n >= LEAST_TEXTS])
     if not words:
         return network
     place = {w: i for i, w in enumerate(words)}
-    numbered = [np.array([place[w] for w in t], np.int64) for t in tokens]
-    rows, owner = window_matrix(numbered)
+    rows, owner = window_matrix([np.array([place[w] for w in t], np.int64) for t in tokens])
     features = network.features(words)
     sizes = np.diff(np.append(features[2], len(features[1])))
 
@@ -226,11 +230,10 @@ def train(texts: list[str], labels: list[int], updates: int = 400, batch: int =
         starts = np.cumsum(spans) - spans
         return features[1][np.arange(spans.sum()) + np.repeat(features[2][used] - starts, spans)], starts
 
-    flat, source = np.concatenate(numbered), np.repeat(np.arange(len(texts)), [len(t) for t in numbered])
     told, common = {}, {}
-    told["word"], common["word"] = shares(features[0][flat], source, labels, len(network.p["word"]))
-    common["word"][0] = False
-    told["character"], common["character"] = shares(grams_of(flat)[0], np.repeat(source, sizes[flat]), labels, CHARACTER_BUCKETS)
+    told["word"], common["word"] = lean(features[0], clean, toxic, len(network.p["word"]))
+    told["character"], common["character"] = lean(features[1], np.repeat(clean, sizes), np.repeat(toxic, sizes), CHARACTER_BUCKETS)
+    told["word"][0], common["word"][0] = 0, False
     for k in told:
         network.p[k][:, 0] = told[k]
         network.p[k] *= common[k][:, None]
@@ -240,7 +243,7 @@ def train(texts: list[str], labels: list[int], updates: int = 400, batch: int =
     strength = np.append(embedded[:, 0] + embedded[:, WIDTH], 0)
     logits = np.sort(strength[rows], axis=1)[:, -3:].sum(axis=1)
     for turn in range(max(3, min(30, round(updates * batch / (1.5 * len(texts)))))):
-        if turn:
+        if turn and not turn & (turn - 1):
             projected = network.project(network.embed(features))
             logits = np.concatenate([network.forward(projected, rows[at:at + WINDOWS_AT_ONCE]) for at in range(0, len(rows), WINDOWS_AT_ONCE)])
         order = np.lexsort((-logits, owner))
