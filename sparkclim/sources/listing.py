@@ -6,8 +6,8 @@ carry a regular expression searched in the base name of a run's files, and
 the repair action (``target``) with its ``argument``.
 
 Rules are configuration, like the indicator catalog: they are read once on
-the driver, with a row bound, and compiled into column expressions (one
-literal pattern per rule). Deciding whether a file counts is then a row-level
+the driver and compiled into column expressions (one pattern for all exclude
+rules and one for each restored variable). Deciding whether a file counts is then a row-level
 ``filter``, and listing which rules match a file is a generator over the
 file rows: the file listing is never joined with the rules, never paired
 with all of them, and never shuffled for it.
@@ -20,33 +20,36 @@ from pyspark.sql import functions as F
 
 from sparkclim.functions.globs import base_name, glob_regex_text
 
-# A listing has a few dozen rules. A larger rule table is refused rather
-# than read onto the driver.
-MAX_RULES = 10_000
-
 RULE_COLUMNS = ["rule_id", "kind", "pattern", "target", "argument"]
 
 
 def rule_list(rules: DataFrame | list[dict]) -> list[dict]:
-    """The rules as plain dictionaries, read once with a size bound."""
+    """The rules as plain dictionaries, read once."""
     if isinstance(rules, list):
         return rules
-    rows = rules.select(*RULE_COLUMNS).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError("archive rule table too large")
-    return [r.asDict() for r in rows]
+    return [r.asDict() for r in rules.select(*RULE_COLUMNS).collect()]
 
 
 def _globs(rules: list[dict]) -> list[dict]:
     return [r for r in rules if r["kind"] in ("exclude", "restore") and r["pattern"] is not None]
 
 
+def _matches_any(path: Column, globs: list[dict]) -> Column:
+    """True when one of the globs matches ``path``."""
+    if not globs:
+        return F.lit(False)
+    return path.rlike("|".join(f"(?:{glob_regex_text(r['pattern'])})" for r in globs))
+
+
 def _restored(path: Column, list_col: Column, globs: list[dict]) -> Column:
     """True when a restore glob for ``list_col`` matches ``path``."""
-    restored = F.lit(False)
+    by_target: dict[str, list[dict]] = {}
     for r in globs:
         if r["kind"] == "restore" and r["target"] is not None:
-            restored = restored | (path.rlike(glob_regex_text(r["pattern"])) & (list_col == F.lit(r["target"])))
+            by_target.setdefault(r["target"], []).append(r)
+    restored = F.lit(False)
+    for target, own in by_target.items():
+        restored = restored | (_matches_any(path, own) & (list_col == F.lit(target)))
     return F.coalesce(restored, F.lit(False))
 
 
@@ -54,10 +57,7 @@ def dropped_by_rules(path: Column, list_col: Column, rules: list[dict]) -> Colum
     """True when an exclude glob matches ``path`` and no restore glob for
     ``list_col`` does."""
     globs = _globs(rules)
-    excluded = F.lit(False)
-    for r in globs:
-        if r["kind"] == "exclude":
-            excluded = excluded | path.rlike(glob_regex_text(r["pattern"]))
+    excluded = _matches_any(path, [r for r in globs if r["kind"] == "exclude"])
     return F.coalesce(excluded & ~_restored(path, list_col, globs), F.lit(False))
 
 
