@@ -342,9 +342,10 @@ def subdaily_daily(archive: Archive, variable: str = "tas", frequency: str = "3h
 
 def observed_daily(archive: Archive, domain: str = "OBS-25") -> DataFrame:
     """Observed daily values on the observation grid: one row per run, cell
-    and day (Gregorian), degC, repeated rows counted once."""
-    files = run_files(archive, None, None, domain=domain)
-    meta = file_metadata(files, strict_calendar=False).filter(F.col("axis.epoch_dn").isNotNull()).select(
+    and day, degC, repeated rows counted once. Observed days are Gregorian,
+    whatever calendar a file names."""
+    files = run_files(archive, None, None, domain=domain).withColumn("calendar", F.lit(cal.CAL_GREGORIAN))
+    meta = file_metadata(files).filter(F.col("axis.epoch_dn").isNotNull()).select(
         "file_id", "run_id", "kind", F.col("axis.epoch_dn").alias("epoch_dn"),
         F.coalesce(F.col("scale"), F.lit(1.0)).alias("scale"), F.coalesce(F.col("offset"), F.lit(0.0)).alias("offset"),
     )
