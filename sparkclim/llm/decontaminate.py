@@ -63,7 +63,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_share:
     Windows count together within a stretch of twice the item's length.
     Agreement is the number of an item's distinct values over the number of
     distinct pairs of a value in the item and one in the document: 1 if each
-    value is replaced by one other throughout.
+    value is replaced by one other throughout. It is taken for each alignment of
+    item and document, and one that agrees is enough.
 
     Items of fewer than ``width`` words are too short to be told from ordinary
     text and never match; nor does a null text or id. Rows that repeat an id
@@ -81,12 +82,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_share:
     near = stretches.groupBy("doc", "item", "n", "stretch").agg(F.collect_set("hit").alias("hits")).withColumn(
         "share", F.size(F.array_distinct(F.transform("hits", lambda h: h["item_at"]))) / F.col("n")
     ).where(F.col("share") >= min_share)
-    best = near.groupBy("doc", "item").agg(F.max(F.struct("share", "hits")).alias("best")).select("doc", "item", "best.*").checkpoint()
-    return _checked(best, texts, items, width, min_share).select(
+    return _checked(alignments(near).checkpoint(), texts, items, width, min_share).select(
         F.col("doc").alias(id_column), F.col("item").alias(item_column), "share", "agreement", "verbatim"
     )
 
 
+def alignments(near: DataFrame) -> DataFrame:
+    """One row for each offset between item and document, with the hit of each item window that lies nearest to it.
+
+    Parallel phrases match each other's places too. At the offset of a copy,
+    each window keeps its own place; words inserted before it only move it.
+    """
+    offsets = F.array_distinct(F.transform("hits", lambda h: h["doc_at"] - h["item_at"]))
+    each = near.select("doc", "item", "share", "hits", F.explode(offsets).alias("offset"))
+    ranked = each.select("doc", "item", "share", F.sort_array(F.transform("hits", lambda h: F.struct(
+        h["item_at"].alias("item_at"), F.abs(h["doc_at"] - h["item_at"] - F.col("offset")).alias("off"), h["doc_at"].alias("doc_at")))).alias("hits"))
+    first = F.filter("hits", lambda h, i: (i == 0) | (F.get("hits", i - 1)["item_at"] != h["item_at"]))
+    return ranked.select("doc", "item", "share", F.transform(first, lambda h: F.struct(h["item_at"].alias("item_at"), h["doc_at"].alias("doc_at"))).alias("hits")).distinct()
+
+
 def _checked(best: DataFrame, texts: DataFrame, items: DataFrame, width: int, min_share: float) -> DataFrame:
     """Compare the values that fill an item's placeholders with those in the document."""
     item_words = items.select(

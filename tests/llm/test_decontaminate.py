@@ -32,6 +32,18 @@ def test_finds_copies_and_other_values_only(spark):
     assert {r.doc_id: r.share for r in found}[1] == 1.0
 
 
+def test_finds_parallel_phrases(spark):
+    parallel = ("Tom has 3 red apples and Ann has 5 red apples and Joe has 8 red apples. "
+                "How many red apples do they have in total?")
+    series = "Which number comes next in the series 2 3 5 7 11 13 17"
+    variant = parallel.replace("3", "4").replace("5", "9").replace("Tom", "Kim")
+    docs = [(1, f"{filler(90, 1)} {parallel} {filler(50, 2)}", 5, "x"), (2, f"{filler(33, 3)} {series} {filler(9, 4)}", 5, "x"),
+            (3, f"{variant} {parallel}", 5, "x"), (4, filler(200, 6), 5, "x")]
+    items = [(1, parallel, "x"), (2, series, "x")]
+    found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in found} == {(1, 1, True), (2, 2, True), (3, 1, True)}
+
+
 def test_empty_tables(spark):
     no_docs, no_items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert find_leaks(no_docs, spark.createDataFrame([(1, QUESTION, "")], ITEMS)).count() == 0
