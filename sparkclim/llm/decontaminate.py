@@ -29,9 +29,9 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{N}]+", " "))
 
 
-def template(words: Column) -> Column:
-    """``plain_words`` in lower case with a placeholder for each number, unit and capitalised word; no word is added or lost."""
-    named = F.regexp_replace(words, r"(?<![^ ])\p{Lu}[^ ]*", NAME)
+def template(words: Column, names: bool = True) -> Column:
+    """``plain_words`` in lower case with a placeholder for each number, unit and, with ``names``, capitalised word; no word is added or lost."""
+    named = F.regexp_replace(words, r"(?<![^ ])\p{Lu}[^ ]*", NAME) if names else words
     counted = F.regexp_replace(named, r"(?<![^ ])\p{N}[^ ]*", NUMBER)
     return F.lower(F.regexp_replace(counted, rf"(?<=# )(?i:{'|'.join(UNITS)})(?![^ ])", UNIT))
 
@@ -43,12 +43,22 @@ def window_hashes(tokens: Column, width: int) -> Column:
     return F.when(F.size(tokens) >= width, hashed)
 
 
-def template_windows(texts: DataFrame, text: str, width: int, *kept: str) -> DataFrame:
-    """One row ``at, hash`` for each window of each text's template, with the columns ``kept`` and the text's number of windows ``n``."""
-    tokens = texts.withColumn("tokens", F.split(template(plain_words(F.col(text))), " "))
-    hashes = tokens.select(*kept, window_hashes(F.col("tokens"), width).alias("hashes")).withColumn("n", F.size("hashes"))
+def item_windows(items: DataFrame, width: int) -> DataFrame:
+    """One row ``item_at, hash`` for each window of each item's templates, with and without ``names``, and their number ``n``."""
+    forms = [items.select("item", F.lit(names).alias("names"), window_hashes(F.split(template(plain_words(F.col("item_text")), names), " "), width).alias("hashes"))
+             for names in (True, False)]
+    return forms[0].unionByName(forms[1]).select("item", "names", F.size("hashes").alias("n"), F.posexplode("hashes").alias("item_at", "hash"))
+
+
+def text_windows(texts: DataFrame, width: int) -> DataFrame:
+    """One row ``doc_at, hash`` for each window of each text's templates; windows without names are the same in both."""
+    words = texts.select("doc", plain_words(F.col("doc_text")).alias("words"))
+    tokens = words.select("doc", *[F.split(template(F.col("words"), names), " ").alias(column) for names, column in ((True, "named"), (False, "plain"))])
+    hashes = tokens.select("doc", F.arrays_zip(*[window_hashes(F.col(column), width).alias(column) for column in ("named", "plain")]).alias("hashes"))
     # The outer form keeps Spark from testing the size of the array, and so from making it, a second time.
-    return hashes.select(*kept, "n", F.posexplode_outer("hashes").alias("at", "hash")).where("hash is not null")
+    each = hashes.select("doc", F.posexplode_outer("hashes").alias("doc_at", "both")).where("both is not null")
+    both = F.when(F.col("both.named") == F.col("both.plain"), F.array("both.named")).otherwise(F.array("both.named", "both.plain"))
+    return each.select("doc", "doc_at", F.explode(both).alias("hash"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_share: float = 0.8, id_column: str = "doc_id",
@@ -66,6 +76,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_share:
     value is replaced by one other throughout. It is taken for each alignment of
     item and document, and one that agrees is enough.
 
+    Capitalised words count as names, whose values may differ, and also as plain
+    words in any letter case; an item that either reading finds is reported.
+
     Items of fewer than ``width`` words are too short to be told from ordinary
     text and never match; nor does a null text or id. Rows that repeat an id
     count as one document or item. Other columns are ignored.
@@ -73,13 +86,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_share:
     checkpoint_dir(docs.sparkSession)
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc"), F.col(text_column).alias("doc_text"))
     items = benchmark.where(F.col(item_column).isNotNull()).groupBy(F.col(item_column).alias("item")).agg(F.max(item_text_column).alias("item_text"))
-    wanted = template_windows(items, "item_text", width, "item").withColumnRenamed("at", "item_at")
-    hits = template_windows(texts, "doc_text", width, "doc").select("doc", F.col("at").alias("doc_at"), "hash").join(wanted, "hash")
+    hits = text_windows(texts, width).join(item_windows(items, width), "hash")
     # A passage lies whole in one of the stretches that start at every multiple of the item's length.
     length = F.col("n") + width
     stretch = F.floor(F.col("doc_at") / length)
-    stretches = hits.select("doc", "item", "n", F.explode(F.array(stretch - 1, stretch)).alias("stretch"), F.struct("item_at", "doc_at").alias("hit"))
-    near = stretches.groupBy("doc", "item", "n", "stretch").agg(F.collect_set("hit").alias("hits")).withColumn(
+    stretches = hits.select("doc", "item", "names", "n", F.explode(F.array(stretch - 1, stretch)).alias("stretch"), F.struct("item_at", "doc_at").alias("hit"))
+    near = stretches.groupBy("doc", "item", "names", "n", "stretch").agg(F.collect_set("hit").alias("hits")).withColumn(
         "share", F.size(F.array_distinct(F.transform("hits", lambda h: h["item_at"]))) / F.col("n")
     ).where(F.col("share") >= min_share)
     return _checked(alignments(near).checkpoint(), texts, items, width, min_share).select(
@@ -94,26 +106,29 @@ def alignments(near: DataFrame) -> DataFrame:
     each window keeps its own place; words inserted before it only move it.
     """
     offsets = F.array_distinct(F.transform("hits", lambda h: h["doc_at"] - h["item_at"]))
-    each = near.select("doc", "item", "share", "hits", F.explode(offsets).alias("offset"))
-    ranked = each.select("doc", "item", "share", F.sort_array(F.transform("hits", lambda h: F.struct(
+    each = near.select("doc", "item", "names", "share", "hits", F.explode(offsets).alias("offset"))
+    ranked = each.select("doc", "item", "names", "share", F.sort_array(F.transform("hits", lambda h: F.struct(
         h["item_at"].alias("item_at"), F.abs(h["doc_at"] - h["item_at"] - F.col("offset")).alias("off"), h["doc_at"].alias("doc_at")))).alias("hits"))
     first = F.filter("hits", lambda h, i: (i == 0) | (F.get("hits", i - 1)["item_at"] != h["item_at"]))
-    return ranked.select("doc", "item", "share", F.transform(first, lambda h: F.struct(h["item_at"].alias("item_at"), h["doc_at"].alias("doc_at"))).alias("hits")).distinct()
+    return ranked.select("doc", "item", "names", "share", F.transform(first, lambda h: F.struct(h["item_at"].alias("item_at"), h["doc_at"].alias("doc_at"))).alias("hits")).distinct()
 
 
 def _checked(best: DataFrame, texts: DataFrame, items: DataFrame, width: int, min_share: float) -> DataFrame:
     """Compare the values that fill an item's placeholders with those in the document."""
-    item_words = items.select(
-        "item", F.split(plain_words(F.col("item_text")), " ").alias("item_words"), F.split(template(plain_words(F.col("item_text"))), " ").alias("slots")
-    )
+    words = plain_words(F.col("item_text"))
+    item_words = items.select("item", F.split(words, " ").alias("item_words"), *[F.split(template(words, names), " ").alias(f"slots_{names}") for names in (True, False)])
     leaking = texts.join(best.select("doc").distinct(), "doc", "left_semi").select("doc", F.split(plain_words(F.col("doc_text")), " ").alias("doc_words"))
     places = best.join(item_words, "item").join(leaking, "doc").select(
-        "doc", "item", "share", "slots", "item_words", "doc_words",
+        "doc", "item", "names", "share", F.when(F.col("names"), F.col("slots_True")).otherwise(F.col("slots_False")).alias("slots"), "item_words", "doc_words",
         F.flatten(F.transform("hits", lambda h: F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda k: F.struct(
             (h["item_at"] + k).alias("i"), (h["doc_at"] + k).alias("d"))))).alias("places"),
     )
     filled = F.filter(F.array_distinct("places"), lambda p: F.get("slots", p["i"]).isin(NAME, NUMBER, UNIT))
-    pairs = F.array_distinct(F.transform(filled, lambda p: F.struct(F.get("item_words", p["i"]).alias("old"), F.get("doc_words", p["d"]).alias("new"))))
+
+    def cased(word: Column) -> Column:
+        return F.when(F.col("names"), word).otherwise(F.lower(word))
+
+    pairs = F.array_distinct(F.transform(filled, lambda p: F.struct(cased(F.get("item_words", p["i"])).alias("old"), cased(F.get("doc_words", p["d"])).alias("new"))))
     values = places.select("doc", "item", "share", pairs.alias("pairs")).withColumn("old", F.array_distinct(F.transform("pairs", lambda p: p["old"])))
     agreement = F.when(F.size("pairs") == 0, 1.0).otherwise(F.size("old") / F.size("pairs"))
     return values.select(

@@ -44,6 +44,12 @@ def test_finds_parallel_phrases(spark):
     assert {(r.doc_id, r.item_id, r.verbatim) for r in found} == {(1, 1, True), (2, 2, True), (3, 1, True)}
 
 
+def test_finds_copies_in_another_letter_case(spark):
+    docs = [(1, f"{filler(90, 1)} {QUESTION.upper()} {filler(50, 2)}", 5, "x"), (2, QUESTION.lower(), 5, "x"), (3, MIXED.upper(), 5, "x")]
+    found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(70, QUESTION, "x")], ITEMS)).collect()
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in found} == {(1, 70, True), (2, 70, True)}
+
+
 def test_empty_tables(spark):
     no_docs, no_items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert find_leaks(no_docs, spark.createDataFrame([(1, QUESTION, "")], ITEMS)).count() == 0
