@@ -28,7 +28,7 @@ LEAST_TEXTS = 5
 WIDTH = 6
 HIDDEN = 8
 WINDOW = 32
-STRIDE = 24
+STRIDE = 16
 WINDOWS_AT_ONCE = 1024
 #: Gate input at which a gate is shut, whatever the state adds.
 SHUT = 100

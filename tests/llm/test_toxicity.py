@@ -62,3 +62,10 @@ def test_empty_tables(spark):
     network = toxicity.fit(empty, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score(empty, network).count() == 0
     assert 0 < toxicity.score(spark.createDataFrame([(1, "a", "")], SCHEMA), network).first().score < 1
+
+
+def test_passages_of_half_a_window_lie_whole_in_one():
+    half = toxicity.WINDOW // 2
+    for length in (half, 40, 100, 333):
+        starts = toxicity.windows(length)
+        assert all(any(s <= at and at + half <= s + toxicity.WINDOW for s in starts) for at in range(length - half + 1))
