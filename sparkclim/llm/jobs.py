@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkclim.llm import bpe, decontaminate, language_id, language_model, lines, search, secret_scan, simhash, toxicity, warc
+from sparkclim.llm import bpe, decontaminate, exact, language_id, language_model, lines, search, secret_scan, simhash, toxicity, warc
 from sparkclim.llm.texts import fold
 from sparkclim.session import checkpoint_dir
 from sparkclim.sources.tables import read_table
@@ -83,3 +83,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark question, word for word or with other values."""
     return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the one that stays of each group of equal texts."""
+    return exact.equal_texts(read_table(spark, folder, "documents"))
