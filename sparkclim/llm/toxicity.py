@@ -275,10 +275,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1500, id_column: st
     document the network stays as it starts and scores near one half.
     """
     known = labels.where(F.col(label_column).isin(0, 1)).select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-    chosen = labelled_sample(known, "label", per_label, "id")
+    chosen = F.broadcast(labelled_sample(known, "label", per_label, "id"))  # ``per_label`` bounds its size
     texts = docs.where(F.col(text_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = [(r.text, r.label) for r in texts.join(chosen, "id").orderBy("id").toLocalIterator()]
-    return train([t for t, _ in rows], [y for _, y in rows])
+    rows = sorted(texts.join(chosen, "id").select("id", "text", "label").toLocalIterator())
+    return train([r.text for r in rows], [r.label for r in rows])
 
 
 def score(docs: DataFrame, network: Network, text_column: str = "text") -> DataFrame:
