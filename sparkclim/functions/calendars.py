@@ -22,7 +22,6 @@ CALENDAR_KINDS = {
     "standard": CAL_GREGORIAN,
     "gregorian": CAL_GREGORIAN,
     "proleptic_gregorian": CAL_GREGORIAN,
-    "julian": CAL_GREGORIAN,
 }
 
 # Days before each month in a year without 29 February.

@@ -153,3 +153,14 @@ GROUP BY k.run_id, k.cell_id, k.dt"""
 
 INGEST_URBAN_SUBDAILY_SQL = _urban_daily("avg", "tas")
 URBAN_DAILY_MAX_SQL = _urban_daily("max", "tasmax")
+
+COMBINE_FILES_STRICT_SQL = f"""WITH {FILE_AXES_CTE}, {DECODED_CTE},
+held AS (SELECT * FROM decoded WHERE run_id IS NOT NULL AND var_name IS NOT NULL),
+files AS (SELECT run_id, var_name, file_id, list_sort(list(DISTINCT cell_id)) AS cells, bool_or(dn IS NULL) AS unread
+          FROM held GROUP BY run_id, var_name, file_id),
+sets AS (SELECT run_id, var_name, count(DISTINCT cells) = 1 AND NOT bool_or(unread) AS fits FROM files GROUP BY run_id, var_name),
+joined AS (SELECT run_id, var_name, cell_id, year, month, day, hour, count(DISTINCT clean) AS n, max(clean) AS value
+          FROM held GROUP BY run_id, var_name, cell_id, year, month, day, hour)
+SELECT s.run_id, s.var_name, cell_id, year, month, day, hour, value
+FROM joined s JOIN sets USING (run_id, var_name)
+WHERE fits AND NOT EXISTS (SELECT 1 FROM joined o WHERE o.run_id = s.run_id AND o.var_name = s.var_name AND o.n > 1)"""

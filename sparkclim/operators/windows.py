@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkclim.functions.calendars import day_number
+
 
 def series_window(keys: list[str]):
     return Window.partitionBy(*keys).orderBy("year", "month", "day")
@@ -23,6 +25,18 @@ def yearly_window(keys: list[str]):
     return Window.partitionBy(*keys, "year").orderBy("month", "day")
 
 
+def add_segments(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Number the stretches of consecutive dates of each series (``segment``).
+
+    ``kind`` names the calendar rule of the row's run. With ``segment`` among the
+    keys, no window or spell spans a gap such as that from 31 August to the next 1 June.
+    """
+    w = series_window(keys)
+    df = df.withColumn("day_number", day_number(F.col("year"), F.col("month"), F.col("day"), F.col("kind")))
+    df = df.withColumn("after_gap", (F.col("day_number") - F.lag("day_number").over(w) != 1).cast("int"))
+    return df.withColumn("segment", F.coalesce(F.sum("after_gap").over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+
+
 def trailing_mean_full(value: str, keys: list[str], n: int) -> Column:
     """Mean of the day and the ``n - 1`` series days before it; NULL unless
     all ``n`` rows exist and hold a value."""

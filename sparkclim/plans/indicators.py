@@ -128,58 +128,71 @@ def _masked(final: Column, mask: tuple[str, ...]) -> Column:
     return final if ok is None else F.when(ok, final)
 
 
-def hot_spell_days(name: str, threshold: float) -> Indicator:
+def _tag(number: float) -> str:
+    """A number as part of a column name."""
+    return f"{number:g}".replace(".", "p").replace("-", "m").replace("+", "")
+
+
+# With ``break_at_gaps`` a window or spell ends where the next series day is not
+# the next date. The rows then need the calendar rule of their run, ``kind``.
+SEGMENTS = {"segment": (0, W.add_segments)}
+
+
+def _within(keys: list[str], break_at_gaps: bool) -> list[str]:
+    return [*keys, "segment"] if break_at_gaps else keys
+
+
+def hot_spell_days(name: str, threshold: float, break_at_gaps: bool = False) -> Indicator:
     """Mean yearly days whose trailing 3-day mean daily maximum is above the
     threshold; windows cross year ends, the first two series days never count."""
-    feat = f"hot_{threshold:g}"
+    feat = f"hot_{_tag(threshold)}" + "_seg" * break_at_gaps
     y = f"ndays_{feat}"
 
     def add(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.withColumn(feat, W.hot_state("tasmax", keys, threshold))
+        return df.withColumn(feat, W.hot_state("tasmax", _within(keys, break_at_gaps), threshold))
 
     return Indicator(name, final=F.avg(y), yearly={y: F.sum(F.col(feat).cast("int"))},
-                     features={feat: (1, add)}, mask=("tasmax",), ann_only=True)
+                     features={feat: (1, add), **(SEGMENTS if break_at_gaps else {})}, mask=("tasmax",), ann_only=True)
 
 
-def max_n_day_precip(name: str, n: int, k: int) -> Indicator:
+def max_n_day_precip(name: str, n: int, k: int, break_at_gaps: bool = False) -> Indicator:
     """Mean yearly maximum of complete ``n``-day totals, each placed on its
     ``k``-th day, which decides the year."""
-    feat = f"roll_pr_{n}_{k}"
+    feat = f"roll_pr_{n}_{k}" + "_seg" * break_at_gaps
     y = f"max_{feat}"
 
     def add(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.withColumn(feat, W.anchored_sum_full("pr", keys, n, k))
+        return df.withColumn(feat, W.anchored_sum_full("pr", _within(keys, break_at_gaps), n, k))
 
-    return Indicator(name, final=F.avg(y), yearly={y: F.max(feat)}, features={feat: (1, add)}, mask=("pr",))
+    return Indicator(name, final=F.avg(y), yearly={y: F.max(feat)},
+                     features={feat: (1, add), **(SEGMENTS if break_at_gaps else {})}, mask=("pr",))
 
 
-def _add_spells(df: DataFrame, keys: list[str]) -> DataFrame:
-    return W.add_dry_spells(df, keys, F.col("pr") < 1.0, prefix="spell")
+def _spells(threshold: float, break_at_gaps: bool) -> tuple[str, dict[str, tuple[int, Feature]]]:
+    """Dry spells with ``pr`` below the threshold: the prefix of their columns, and the features that add them."""
+    prefix = f"spell_{_tag(threshold)}" + "_seg" * break_at_gaps
+
+    def add(df: DataFrame, keys: list[str]) -> DataFrame:
+        return W.add_dry_spells(df, _within(keys, break_at_gaps), F.col("pr") < threshold, prefix=prefix)
 
+    return prefix, {prefix: (2, add), **(SEGMENTS if break_at_gaps else {})}
 
-def longest_dry_spell(name: str) -> Indicator:
-    """Mean yearly longest dry spell (pr < 1); a spell belongs to the year of
+
+def longest_dry_spell(name: str, threshold: float = 1.0, break_at_gaps: bool = False) -> Indicator:
+    """Mean yearly longest dry spell; a spell belongs to the year of
     its middle day, and a year without one counts 0."""
-    y = "spell_longest"
-    return Indicator(
-        name,
-        final=F.avg(y),
-        yearly={y: F.max(F.when(F.col("spell_centre"), F.col("spell_len")).otherwise(0))},
-        features={"spell": (2, _add_spells)},
-        mask=("pr",),
-    )
+    spell, features = _spells(threshold, break_at_gaps)
+    y = f"{spell}_longest"
+    longest = F.max(F.when(F.col(f"{spell}_centre"), F.col(f"{spell}_len")).otherwise(0))
+    return Indicator(name, final=F.avg(y), yearly={y: longest}, features=features, mask=("pr",))
 
 
-def dry_spell_count(name: str, min_length: int) -> Indicator:
+def dry_spell_count(name: str, min_length: int, threshold: float = 1.0, break_at_gaps: bool = False) -> Indicator:
     """Mean yearly number of dry spells at least ``min_length`` days long."""
-    y = f"spell_count_{min_length}"
-    return Indicator(
-        name,
-        final=F.avg(y),
-        yearly={y: F.sum((F.col("spell_centre") & (F.col("spell_len") >= min_length)).cast("int"))},
-        features={"spell": (2, _add_spells)},
-        mask=("pr",),
-    )
+    spell, features = _spells(threshold, break_at_gaps)
+    y = f"{spell}_count_{min_length}"
+    count = F.sum((F.col(f"{spell}_centre") & (F.col(f"{spell}_len") >= min_length)).cast("int"))
+    return Indicator(name, final=F.avg(y), yearly={y: count}, features=features, mask=("pr",))
 
 
 def _add_growing(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -241,7 +254,7 @@ def diurnal_range(name: str) -> Indicator:
 
 def freeze_thaw_days(name: str, threshold: float = 0.0) -> Indicator:
     """Mean yearly days whose range straddles the threshold (both strict)."""
-    y = f"ndays_thaw_{threshold:g}"
+    y = f"ndays_thaw_{_tag(threshold)}"
     flag = D.freeze_thaw(F.col("tasmax"), F.col("tasmin"), threshold)
     return Indicator(name, final=F.avg(y), yearly={y: F.sum(F.coalesce(flag, F.lit(False)).cast("int"))},
                      mask=("tasmax", "tasmin"))
@@ -249,7 +262,7 @@ def freeze_thaw_days(name: str, threshold: float = 0.0) -> Indicator:
 
 def snowfall_days(name: str, threshold: float = 1.0) -> Indicator:
     """Mean yearly days with snowfall above the threshold (mm)."""
-    y = f"ndays_snow_{threshold:g}"
+    y = f"ndays_snow_{_tag(threshold)}"
     snow = D.snowfall(F.col("pr"), F.col("tas"))
     return Indicator(name, final=F.avg(y), yearly={y: F.sum(F.coalesce(snow > threshold, F.lit(False)).cast("int"))},
                      mask=("pr", "tas"))

@@ -7,15 +7,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkclim.operators import combine
 from sparkclim.operators import quality as Q
 from sparkclim.operators import spatial as S
 from sparkclim.operators.series import slice_series
+from sparkclim.plans import atlas
 from sparkclim.plans import catalog as C
 from sparkclim.plans import daily as DV
 from sparkclim.plans.indicators import evaluate, indicator
 from sparkclim.sources import ingest as I
 from sparkclim.sources import listing as L
 from sparkclim.sources import manifest as M
+from sparkclim.sources import slabs as G
 from sparkclim.sources.catalog import parse_catalog
 from sparkclim.sources.listing import listing_matches
 from sparkclim.sources.tables import Archive
@@ -143,6 +146,11 @@ def ingest_observed_regridded(spark: SparkSession, folder: str) -> DataFrame:
 # Listing, manifest and catalog
 
 
+def evaluate_atlas_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicators of another atlas's catalog, with its own function names and arguments."""
+    return atlas.evaluate_atlas_catalog(Archive(spark, folder))
+
+
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The indicator catalog as typed definitions."""
     return parse_catalog(Archive(spark, folder).indicator_catalog)
@@ -177,6 +185,28 @@ def repair_flags(spark: SparkSession, folder: str) -> DataFrame:
     return L.repair_flags(a.model_runs, a.archive_files, a.archive_rules)
 
 
+# ---------------------------------------------------------------------------
+# Packed gridded files
+
+
+def scan_gridded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of the packed gridded files, by slab, time step and grid point."""
+    a = Archive(spark, folder)
+    return G.scan_gridded_files(a.grid_slabs, a.grid_cells)
+
+
+def ingest_reanalysis_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows of the 3-hourly reanalysis per cell, with all its variables."""
+    a = Archive(spark, folder)
+    return G.reanalysis_daily(a.grid_slabs, a.grid_cells)
+
+
+def ingest_adjusted_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows of the bias-adjusted model runs, in each run's own calendar."""
+    a = Archive(spark, folder)
+    return G.adjusted_daily(a.grid_slabs, a.grid_cells)
+
+
 # ---------------------------------------------------------------------------
 # Checks
 
@@ -198,6 +228,12 @@ def time_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     return Q.time_duplicate_report(a.grid_values, a.archive_files)
 
 
+def combine_files_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """One series per run and variable whose files agree; other file sets are refused whole."""
+    a = Archive(spark, folder)
+    return combine.combine_files_strict(a.grid_values, a.archive_files)
+
+
 def run_file_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and variable: day coverage, gaps and overlaps of its files."""
     a = Archive(spark, folder)

@@ -18,7 +18,7 @@ queries build on it.
 ACCEPTED_UNITS = ("K", "Kelvin", "degC", "degree_Celsius", "degrees C", "kg m-2 s-1", "mm", "mm/day",
                   "m s-1", "m/s", "W m-2", "%")
 # Calendar labels the ingest accepts; a missing label counts as Gregorian.
-ACCEPTED_CALENDARS = ("360_day", "noleap", "365_day", "standard", "gregorian", "proleptic_gregorian", "julian")
+ACCEPTED_CALENDARS = ("360_day", "noleap", "365_day", "standard", "gregorian", "proleptic_gregorian")
 
 
 def _sql_list(values: tuple[str, ...]) -> str:

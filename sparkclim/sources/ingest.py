@@ -26,6 +26,8 @@ DAILY_KEYS = ["run_id", "cell_id", "year", "month", "day"]
 
 # Daily resampling of sub-daily values per variable code.
 SUBDAILY_REDUCERS = {"tas": "mean", "tasmax": "max", "tasmin": "min", "pr": "sum", "sfcWind": "mean"}
+# Other names under which sub-daily files hold a variable.
+SUBDAILY_NAMES = {"tas": ["T_2M"], "tasmax": ["T_2M"], "tasmin": ["T_2M"]}
 
 
 def file_metadata(files: DataFrame, strict_calendar: bool = True) -> DataFrame:
@@ -289,11 +291,12 @@ def subdaily_daily(archive: Archive, variable: str = "tas", frequency: str = "3h
     Days run from the first to the last day of each file's steps, for every
     cell of the file; a day without any value is NULL. The reducer follows the
     variable: mean for ``tas`` and ``sfcWind``, max for ``tasmax``, min for
-    ``tasmin``, sum for ``pr`` (NULL when the day has no value).
+    ``tasmin``, sum for ``pr`` (NULL when the day has no value). Files of other
+    variables don't count.
     """
     if variable not in SUBDAILY_REDUCERS:
         raise ValueError(f"unknown variable code {variable!r}; expected one of {sorted(SUBDAILY_REDUCERS)}")
-    files = run_files(archive, None, frequency)
+    files = run_files(archive, None, frequency).filter(F.col("var_name").isin(variable, *SUBDAILY_NAMES.get(variable, [])))
     meta = file_metadata(files, strict_calendar=False).filter(
         F.col("axis.unit_seconds").isNotNull() & F.col("axis.epoch_dn").isNotNull()
     ).select(

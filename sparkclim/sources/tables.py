@@ -15,6 +15,9 @@ TABLE_NAMES = (
     "indicator_catalog",
     "climate_periods",
     "season_months",
+    "grid_slabs",
+    "atlas_catalog",
+    "function_names",
 )
 
 
@@ -80,3 +83,15 @@ class Archive:
     @property
     def season_months(self) -> DataFrame:
         return self.table("season_months")
+
+    @property
+    def grid_slabs(self) -> DataFrame:
+        return self.table("grid_slabs")
+
+    @property
+    def atlas_catalog(self) -> DataFrame:
+        return self.table("atlas_catalog")
+
+    @property
+    def function_names(self) -> DataFrame:
+        return self.table("function_names")

@@ -16,6 +16,7 @@ from sparkclim.plans import daily_sql as DS
 from sparkclim.plans import jobs
 from sparkclim.plans.indicators_sql import ENSEMBLE_STATISTICS_SQL, EVALUATE_CATALOG_SQL, INDICATOR_SQL
 from sparkclim.sources import listing_sql as LS
+from sparkclim.sources import slabs_sql as GS
 from sparkclim.sources.ensemble_daily_sql import (
     ENSEMBLE_DAILY_SQL,
     EXCLUDED_ENSEMBLE_FILES_SQL,
@@ -55,6 +56,10 @@ REFERENCE_SQL = {
     "cutout_region": DS.CUTOUT_REGION_SQL,
     "member_series": DS.MEMBER_SERIES_SQL,
     "daily_step_check": DS.DAILY_STEP_CHECK_SQL,
+    "combine_files_strict": QS.COMBINE_FILES_STRICT_SQL,
+    "scan_gridded_files": GS.SCAN_GRIDDED_FILES_SQL,
+    "ingest_reanalysis_daily": GS.REANALYSIS_DAILY_SQL,
+    "ingest_adjusted_daily": GS.ADJUSTED_DAILY_SQL,
     **INDICATOR_SQL,
 }
 
