@@ -2,10 +2,12 @@
 
 The result table is stored in versions (``version=<n>`` folders) with a
 pointer dataset (``_current``) naming the live one, and a fingerprint per
-run of the value rows it was computed from (``_fingerprints``). A refresh:
+run of everything it was computed from (``_fingerprints``): value rows, files,
+baseline run, catalog, periods and seasons. A refresh:
 
 1. computes per-run fingerprints straight from the value rows (one scan and
-   a map-side aggregate: row count and an order-independent hash sum),
+   a map-side aggregate: row count and an order-independent hash sum) and
+   stores them, so that rows arriving from then on count as changed next time,
 2. finds runs that changed, appeared or lost all their days,
 3. widens that set to whole baseline groups (a historical run and every run
    compared with it), because a changed historical run changes its
@@ -27,19 +29,30 @@ from pyspark.sql import functions as F
 from sparkclim.operators.series import base_runs
 from sparkclim.plans.catalog import RESULT_COLUMNS, evaluate_catalog
 from sparkclim.session import small
+from sparkclim.sources.catalog import parse_catalog
 from sparkclim.sources.ingest import ensemble_daily, ensemble_file_metadata
 from sparkclim.sources.tables import Archive
 
 
+def settings_checksum(archive: Archive) -> int:
+    """An order-free checksum of what all results depend on: enabled catalog rows, periods and seasons."""
+    catalog = parse_catalog(archive.indicator_catalog).where("enabled")
+    rows = [t.select(F.xxhash64(F.lit(i), F.to_json(F.struct("*"))).cast("decimal(38,0)").alias("h"))
+            for i, t in enumerate((catalog, archive.climate_periods, archive.season_months))]
+    total = rows[0].unionByName(rows[1]).unionByName(rows[2]).agg(F.sum("h")).first()[0]
+    return int(total or 0)
+
+
 def run_fingerprints(archive: Archive) -> DataFrame:
     """Per ensemble run: the number of counted value rows and an
-    order-independent checksum (a sum of row hashes) over those rows and the
-    decoding fields of their files.
+    order-independent checksum (a sum of row hashes) over those rows, the
+    decoding fields of their files, the run's baseline run and the settings.
 
     It reads the value table once with a narrow aggregate that combines
     map-side down to one row per run, so finding what changed costs a scan,
     not an ingest. A row that arrives, changes or disappears, a file that a
-    rule now drops, or a changed unit, calendar or cutoff all change it.
+    rule now drops, a changed unit, calendar or cutoff, another baseline run,
+    and a changed catalog, period or season all change it.
     """
     meta = ensemble_file_metadata(archive)
     files = meta.select(
@@ -50,8 +63,10 @@ def run_fingerprints(archive: Archive) -> DataFrame:
         small(files, archive.archive_files), "file_id"
     )
     h = F.xxhash64("file_hash", "cell_id", "time_value", "value", "ingested_at")
-    return rows.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(h.cast("decimal(38,0)")).alias("checksum")
+    sums = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(h.cast("decimal(38,0)")).alias("checksum"))
+    shared = F.xxhash64(F.lit(str(settings_checksum(archive))), "base_run_id").cast("decimal(38,0)")
+    return sums.join(base_runs(archive.model_runs), "run_id", "left").select(
+        "run_id", "n_rows", (F.col("checksum") + shared).cast("decimal(38,0)").alias("checksum")
     )
 
 
@@ -81,19 +96,22 @@ def _fingerprints(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{_root(path)}/_fingerprints/version={version}")
 
 
-def write_version(spark: SparkSession, path: str, version: int, results: DataFrame,
-                  fingerprints: DataFrame) -> None:
+def store_fingerprints(archive: Archive, path: str, version: int) -> DataFrame:
+    """Write the fingerprints of a version before its results are computed, and read them back."""
+    run_fingerprints(archive).write.mode("overwrite").parquet(f"{_root(path)}/_fingerprints/version={version}")
+    return _fingerprints(archive.spark, path, version)
+
+
+def write_version(spark: SparkSession, path: str, version: int, results: DataFrame) -> None:
     """Write one complete version, then point the table at it."""
     root = _root(path)
     (
-        results.select(*RESULT_COLUMNS)
-        .repartitionByRange("indicator", "run_id", "cell_id")
+        results.select(*RESULT_COLUMNS).hint("rebalance", "indicator")
         .sortWithinPartitions("indicator", "run_id", "cell_id", "season", "period")
         .write.mode("overwrite")
         .partitionBy("indicator")
         .parquet(f"{root}/version={version}")
     )
-    fingerprints.write.mode("overwrite").parquet(f"{root}/_fingerprints/version={version}")
     spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("overwrite").parquet(
         f"{root}/_current"
     )
@@ -101,7 +119,8 @@ def write_version(spark: SparkSession, path: str, version: int, results: DataFra
 
 def store_results(archive: Archive, path: str) -> None:
     """Compute the catalog from scratch and store it as the first version."""
-    write_version(archive.spark, path, 1, evaluate_catalog(archive), run_fingerprints(archive))
+    store_fingerprints(archive, path, 1)
+    write_version(archive.spark, path, 1, evaluate_catalog(archive))
 
 
 def refresh_results(archive: Archive, path: str) -> DataFrame:
@@ -114,7 +133,7 @@ def refresh_results(archive: Archive, path: str) -> DataFrame:
     if old_version is None:
         store_results(archive, path)
         return read_results(spark, path)
-    new_fp = run_fingerprints(archive)
+    new_fp = store_fingerprints(archive, path, old_version + 1)
     old_fp = _fingerprints(spark, path, old_version)
     changed = (
         old_fp.alias("o")
@@ -135,5 +154,5 @@ def refresh_results(archive: Archive, path: str) -> DataFrame:
     fresh = evaluate_catalog(archive, ensemble_daily(archive, values=values, series_groups=True))
     kept = read_results(spark, path).join(affected, "run_id", "left_anti")
     merged = kept.unionByName(fresh.select(*RESULT_COLUMNS))
-    write_version(spark, path, old_version + 1, merged, new_fp)
+    write_version(spark, path, old_version + 1, merged)
     return read_results(spark, path)

@@ -10,6 +10,7 @@ table, never per value.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -228,13 +229,13 @@ def daily_from_values(v: DataFrame, group_keys: list[str] | None = None, streami
 def write_daily_table(daily: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a daily table as Parquet partitioned by run.
 
-    Rows are range-partitioned on (run_id, cell_id) so each task writes one
-    contiguous block of cells into few run folders, sorted by cell and day.
+    Rows are dealt to tasks by run, and Spark splits large runs and merges small
+    ones by the sizes it has just shuffled; each file is sorted by cell and day.
     Overwrite replaces only the runs being written (dynamic partition
     overwrite), so rerunning after a failure does not duplicate days.
     """
     (
-        daily.repartitionByRange("run_id", "cell_id")
+        daily.hint("rebalance", "run_id")
         .sortWithinPartitions("run_id", "cell_id", "year", "month", "day")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -253,10 +254,21 @@ def to_daily_columns(daily: DataFrame) -> DataFrame:
 
 
 def append_daily(daily: DataFrame, path: str) -> None:
-    """Add a product's days to a stored daily table. Only the product's run
-    folders are replaced, so appending again after a stop does not duplicate
-    days."""
-    write_daily_table(to_daily_columns(daily), path, mode="overwrite")
+    """Add days to a stored daily table.
+
+    Stored days of the same runs stay, unless ``daily`` holds them too: then
+    the new row counts. So appending again after a stop doesn't duplicate days. Only
+    the folders of these runs are replaced, after all rows have been written.
+    """
+    new = to_daily_columns(daily)
+    try:
+        stored = to_daily_columns(read_daily_table(daily.sparkSession, path))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return write_daily_table(new, path)
+    earlier = stored.join(new.select("run_id").distinct(), "run_id", "left_semi").join(new.select(*DAILY_KEYS), DAILY_KEYS, "left_anti")
+    write_daily_table(new.unionByName(earlier.select(*new.columns)), path)
 
 
 def write_regridded(daily: DataFrame, mapping: DataFrame, path: str) -> None:

@@ -30,6 +30,16 @@ def test_daily_table_rerun_adds_nothing(spark, scratch):
     assert stored.count() == stored.select(*I.DAILY_KEYS).distinct().count()
 
 
+def test_appending_keeps_earlier_days(spark, scratch):
+    daily = jobs.ingest_urban_subdaily(spark, table_folder("sf0.001"))
+    path = os.path.join(scratch, "daily")
+    months = [daily.where(f"month between {m} and {m + 2}") for m in (1, 3, 3)]
+    for part in (months[0].withColumn("tas", F.lit(-99.0)), *months[1:], months[0].where("month < 3")):
+        I.append_daily(part, path)
+    stored, expected = I.read_daily_table(spark, path).select(*daily.columns), daily.where("month <= 5")
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
 def test_results_rerun_adds_nothing(spark, scratch):
     results = jobs.evaluate_catalog(spark, table_folder("sf0.001"))
     path = os.path.join(scratch, "indicators")
