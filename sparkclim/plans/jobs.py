@@ -13,6 +13,7 @@ from sparkclim.operators import spatial as S
 from sparkclim.operators.series import slice_series
 from sparkclim.plans import atlas
 from sparkclim.plans import catalog as C
+from sparkclim.plans import comparisons
 from sparkclim.plans import daily as DV
 from sparkclim.plans.indicators import evaluate, indicator
 from sparkclim.sources import ingest as I
@@ -146,6 +147,23 @@ def ingest_observed_regridded(spark: SparkSession, folder: str) -> DataFrame:
 # Listing, manifest and catalog
 
 
+def catalog_by_delta_period(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog with its change from every period in turn, over series that join historical and scenario days."""
+    return comparisons.catalog_by_delta_period(Archive(spark, folder))
+
+
+def evaluate_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog for the observed, urban, reanalysis and adjusted products."""
+    a = Archive(spark, folder)
+    urban = ingest_urban_subdaily(spark, folder).join(urban_daily_max(spark, folder), I.DAILY_KEYS, "full_outer")
+    return comparisons.evaluate_datasets(a, {
+        "observed": ingest_observed_regridded(spark, folder).drop("obs_cell_id"),
+        "urban": urban,
+        "reanalysis": G.reanalysis_daily(a.grid_slabs, a.grid_cells),
+        "adjusted": G.adjusted_daily(a.grid_slabs, a.grid_cells),
+    })
+
+
 def evaluate_atlas_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The indicators of another atlas's catalog, with its own function names and arguments."""
     return atlas.evaluate_atlas_catalog(Archive(spark, folder))
