@@ -11,17 +11,23 @@ from sparkclim.session import checkpoint_dir
 
 #: Groups with more than one in so many of all rows are spread, so there are fewer of them than this.
 SPREAD = 10_000
+#: Removes the shuffle files of a query when it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder beside the checkpoints and read it back.
 
     Later steps start from its files, also after an executor is lost, and the
-    planner knows its size.
+    planner knows its size. The shuffle files behind it are no longer needed and removed.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4()}"
-    df.write.parquet(path)
+    path, before = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4()}", spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
