@@ -44,10 +44,20 @@ def window_hashes(tokens: Column, width: int) -> Column:
 
 
 def item_windows(items: DataFrame, width: int) -> DataFrame:
-    """One row ``item_at, hash`` for each window of each item's templates, with and without ``names``, and their number ``n``."""
-    forms = [items.select("item", F.lit(names).alias("names"), window_hashes(F.split(template(plain_words(F.col("item_text")), names), " "), width).alias("hashes"))
-             for names in (True, False)]
-    return forms[0].unionByName(forms[1]).select("item", "names", F.size("hashes").alias("n"), F.posexplode("hashes").alias("item_at", "hash"))
+    """One row ``item_at, hash`` for each window of each item's templates, with and without ``names``, and their number ``n``.
+
+    Windows of placeholders only are left out: all lists of names or numbers share them.
+    """
+    def worded(tokens: Column, at: Column) -> Column:
+        return F.exists(F.slice(tokens, at + 1, width), lambda token: ~token.isin(NAME, NUMBER, UNIT))
+
+    forms = None
+    for names in (True, False):
+        tokens = items.select("item", F.lit(names).alias("names"), F.split(template(plain_words(F.col("item_text")), names), " ").alias("tokens"))
+        hashes = F.transform(window_hashes(F.col("tokens"), width), lambda h, at: F.struct(at.alias("item_at"), h.alias("hash")))
+        held = tokens.select("item", "names", F.filter(hashes, lambda w: worded(F.col("tokens"), w["item_at"])).alias("windows"))
+        forms = held if forms is None else forms.unionByName(held)
+    return forms.select("item", "names", F.size("windows").alias("n"), F.inline("windows"))
 
 
 def text_windows(texts: DataFrame, width: int) -> DataFrame:
@@ -67,14 +77,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_share:
 
     Returns one row for each document and item: ``id_column, item_column``,
     ``share`` of the item's windows of ``width`` template words found together in
-    the document, ``agreement`` of the placeholders' values, and ``verbatim``,
+    the document, ``agreement`` of its names and units, and ``verbatim``,
     whether all of these are as in the item. Both shares are ``min_share`` or more.
 
     Windows count together within a stretch of twice the item's length.
-    Agreement is the number of an item's distinct values over the number of
-    distinct pairs of a value in the item and one in the document: 1 if each
-    value is replaced by one other throughout. It is taken for each alignment of
-    item and document, and one that agrees is enough.
+    Agreement is the number of an item's distinct names and units over the number of
+    distinct pairs of one in the item and one in the document: 1 if each
+    is replaced by one other throughout. It is taken for each alignment of
+    item and document, and one that agrees is enough. Each number stands for itself, since two
+    that are equal in a question needn't be equal in its copy.
 
     Capitalised words count as names, whose values may differ, and also as plain
     words in any letter case; an item that either reading finds is reported.
@@ -128,9 +139,9 @@ def _checked(best: DataFrame, texts: DataFrame, items: DataFrame, width: int, mi
     def cased(word: Column) -> Column:
         return F.when(F.col("names"), word).otherwise(F.lower(word))
 
-    pairs = F.array_distinct(F.transform(filled, lambda p: F.struct(cased(F.get("item_words", p["i"])).alias("old"), cased(F.get("doc_words", p["d"])).alias("new"))))
-    values = places.select("doc", "item", "share", pairs.alias("pairs")).withColumn("old", F.array_distinct(F.transform("pairs", lambda p: p["old"])))
-    agreement = F.when(F.size("pairs") == 0, 1.0).otherwise(F.size("old") / F.size("pairs"))
+    pairs = F.array_distinct(F.transform(filled, lambda p: F.struct((F.get("slots", p["i"]) == NUMBER).alias("number"), cased(F.get("item_words", p["i"])).alias("old"), cased(F.get("doc_words", p["d"])).alias("new"))))
+    values = places.select("doc", "item", "share", pairs.alias("pairs")).withColumn("replaced", F.filter("pairs", lambda p: ~p["number"]))
+    agreement = F.when(F.size("replaced") == 0, 1.0).otherwise(F.size(F.array_distinct("replaced.old")) / F.size("replaced"))
     return values.select(
         "doc", "item", "share", agreement.alias("agreement"), F.forall("pairs", lambda p: p["old"] == p["new"]).alias("verbatim")
     ).where(F.col("agreement") >= min_share).groupBy("doc", "item").agg(

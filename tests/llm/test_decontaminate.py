@@ -50,6 +50,22 @@ def test_finds_copies_in_another_letter_case(spark):
     assert {(r.doc_id, r.item_id, r.verbatim) for r in found} == {(1, 70, True), (2, 70, True)}
 
 
+def test_equal_numbers_need_not_stay_equal(spark):
+    question = "Anna buys 4 apples and 4 pears at the market, then eats 4 apples on the way. How many apples does Anna still have?"
+    copy = "Maria buys 6 apples and 9 pears at the market, then eats 2 apples on the way. How many apples does Maria still have?"
+    found = find_leaks(spark.createDataFrame([(1, copy, 1, "")], DOCS), spark.createDataFrame([(7, question, "")], ITEMS)).collect()
+    assert [(r.doc_id, r.item_id, r.verbatim) for r in found] == [(1, 7, False)]
+
+
+def test_lists_of_names_and_numbers(spark):
+    """Passages in which every word or none is capitalised don't match each other, and end soon."""
+    names = " ".join(f"{a}{b}na" for a in "BCDFGHJKLMNPRST" for b in "aeiouyäöüáéíó")
+    docs = [(1, names, 1, ""), (2, " ".join(reversed(names.split())), 1, ""), (3, " ".join(map(str, range(300))), 1, "")]
+    items = [(1, names, ""), (2, " ".join(f"Word{i}" for i in range(200)), ""), (3, " ".join(map(str, range(7, 200))), "")]
+    found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 1)]
+
+
 def test_empty_tables(spark):
     no_docs, no_items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert find_leaks(no_docs, spark.createDataFrame([(1, QUESTION, "")], ITEMS)).count() == 0
