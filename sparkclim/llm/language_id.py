@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +77,8 @@ def fit(docs: DataFrame, clusters: int = 4, per_language: int = 1000, id_column:
     """Fit centroids from documents with a language.
 
     n-gram weights are inverse document frequencies over all of ``docs``.
-    Centroids come from about ``per_language`` documents of each language.
+    Centroids come from about ``per_language`` documents of each language, whose
+    vectors meet in one task for each language; only centroids reach the driver.
     Texts without letters and rows without a language teach nothing; with no
     usable row at all, the classifier knows no language.
     """
@@ -94,21 +96,25 @@ def fit(docs: DataFrame, clusters: int = 4, per_language: int = 1000, id_column:
     for bucket, count in counted:
         n[bucket + 1] = count
     weights = np.log((1 + n[0]) / (1 + n[1:])) + 1
-    profiles: dict[str, list[np.ndarray]] = {}
-    for row in labelled_sample(docs, "lang", per_language, "id").orderBy("id").toLocalIterator():
-        if (counts := ngram_counts(row.text)) is not None:
-            profiles.setdefault(row.lang, []).append(unit(np.log1p(counts) * weights).astype(np.float32))
-    model = Centroids(weights, np.zeros((0, BUCKETS)), [], np.zeros(0))
-    for language in sorted(profiles):
-        vectors = np.array(profiles[language])
+
+    def profiles(batch: pa.RecordBatch) -> dict:
+        found = [None if (c := ngram_counts(t)) is None else unit(np.log1p(c) * weights).astype(np.float32).tobytes() for t in batch.column("text").to_pylist()]
+        return {"id": batch.column("id"), "lang": batch.column("lang"), "vector": found}
+
+    def centroids(rows: pd.DataFrame) -> pd.DataFrame:
+        vectors = np.array([np.frombuffer(v, np.float32) for v in rows.sort_values(["id", "vector"]).vector])
         centres = cluster(vectors, clusters)
         cosines = vectors @ centres.T
         own = cosines.argmax(axis=1)
-        farthest = [1 - cosines[own == c, c].min(initial=1.0) for c in range(len(centres))]
-        model.centres = np.concatenate([model.centres, centres])
-        model.languages += [language] * len(centres)
-        model.reach = np.concatenate([model.reach, (1 + np.array(farthest)) / 2])
-    return model
+        farthest = np.array([1 - cosines[own == c, c].min(initial=1.0) for c in range(len(centres))])
+        return pd.DataFrame({"lang": rows.lang.iloc[0], "at": range(len(centres)), "centre": [c.astype(np.float32).tobytes() for c in centres], "reach": (1 + farthest) / 2})
+
+    sample = labelled_sample(docs, "lang", per_language, "id")
+    vectors = map_batches(sample, profiles, f"id {docs.schema['id'].dataType.simpleString()}, lang string, vector binary", "text").where("vector is not null")
+    fitted = vectors.groupBy("lang").applyInPandas(centroids, "lang string, at int, centre binary, reach double").collect()
+    fitted.sort(key=lambda r: (r.lang, r.at))
+    centres = np.array([np.frombuffer(r.centre, np.float32) for r in fitted]).reshape(-1, BUCKETS)
+    return Centroids(weights, centres, [r.lang for r in fitted], np.array([r.reach for r in fitted]))
 
 
 def identify(docs: DataFrame, model: Centroids, text_column: str = "text") -> DataFrame:
