@@ -164,6 +164,16 @@ def evaluate_datasets(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def indicator_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model run's indicators lie from those of the observed and reanalysis data."""
+    a = Archive(spark, folder)
+    references = comparisons.evaluate_datasets(a, {
+        "observed": ingest_observed_regridded(spark, folder).drop("obs_cell_id"),
+        "reanalysis": G.reanalysis_daily(a.grid_slabs, a.grid_cells),
+    })
+    return comparisons.indicator_bias(evaluate_catalog(spark, folder), references, C.catalog_plan(a)[1])
+
+
 def evaluate_atlas_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The indicators of another atlas's catalog, with its own function names and arguments."""
     return atlas.evaluate_atlas_catalog(Archive(spark, folder))

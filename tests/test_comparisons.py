@@ -44,6 +44,31 @@ def test_unknown_baseline_is_rejected(spark):
         comparisons.catalog_by_delta_period(Archive(spark, table_folder("sf0.001")), ["never"])
 
 
+def test_bias_pairs_runs_with_references(spark):
+    columns = "indicator string, run_id long, cell_id long, season string, period string, value double"
+    results = [("d", 1, 1, "ann", "p", 5.0), ("d", 2, 1, "ann", "p", None), ("q", 1, 1, "ann", "p", 6.0), ("q", 1, 2, "ann", "p", 6.0),
+               ("d", 1, 1, "djf", "p", 1.0), ("d", 1, 3, "ann", "p", 1.0)]
+    references = [("d", 0, 1, "ann", "p", 3.0, "x"), ("d", 7, 1, "ann", "p", 4.0, "y"), ("q", 0, 1, "ann", "p", 3.0, "x"),
+                  ("q", 0, 2, "ann", "p", 0.0, "x"), ("d", 0, 1, "ann", "other", 3.0, "x"), ("d", 0, 3, "ann", "p", None, "x")]
+    got = comparisons.indicator_bias(
+        spark.createDataFrame(results, columns), spark.createDataFrame(references, columns + ", dataset string"), {"d": "subtract", "q": "divide"})
+    assert sorted((r.indicator, r.run_id, r.dataset, r.reference_run_id, r.cell_id, r.bias) for r in got.collect()) == [
+        ("d", 1, "x", 0, 1, 2.0), ("d", 1, "x", 0, 3, None), ("d", 1, "y", 7, 1, 1.0), ("d", 2, "x", 0, 1, None), ("d", 2, "y", 7, 1, None),
+        ("q", 1, "x", 0, 1, 2.0), ("q", 1, "x", 0, 2, None)]
+
+
+def test_bias_of_the_archive(spark):
+    folder = table_folder("sf0.001")
+    got = jobs.indicator_bias(spark, folder).collect()
+    keys = ("indicator", "cell_id", "season", "period")
+    known = {}
+    for r in jobs.evaluate_datasets(spark, folder).where("dataset in ('observed', 'reanalysis')").collect():
+        known.setdefault(tuple(r[k] for k in keys), []).append((r.dataset, r.run_id))
+    expected = [(*(r[k] for k in keys), r.run_id, *one) for r in jobs.evaluate_catalog(spark, folder).collect() for one in known.get(tuple(r[k] for k in keys), [])]
+    assert sorted((*(r[k] for k in keys), r.run_id, r.dataset, r.reference_run_id) for r in got) == sorted(expected)
+    assert {r.dataset for r in got if r.bias is not None} == {"observed", "reanalysis"}
+
+
 def test_products_match_the_catalog_over_their_days(spark):
     folder = table_folder("sf0.001")
     archive = Archive(spark, folder)
