@@ -112,11 +112,6 @@ def delivery_order(w: Column, ingested_at: Column) -> Column:
     return F.when(w.isNotNull(), F.lit(1 << 52)).otherwise(F.lit(0)) + micros
 
 
-def _latest(value: Column, when: Column, order: Column) -> Column:
-    """The preferred copy's value among rows where ``when`` holds."""
-    return F.max_by(F.when(when, value), F.when(when, order))
-
-
 def ensemble_file_metadata(archive: Archive, project: str = "ens5", frequency: str = "day") -> DataFrame:
     """Counted, readable files of the ensemble runs with what decoding needs:
     calendar rule, epoch day number, unit scale and offset, and the run's
@@ -181,7 +176,7 @@ def ensemble_daily(archive: Archive, project: str = "ens5", frequency: str = "da
     return daily
 
 
-def daily_from_values(v: DataFrame, group_keys: list[str] | None = None, streaming: bool = False) -> DataFrame:
+def daily_from_values(v: DataFrame, group_keys: list[str] | None = None) -> DataFrame:
     """Pivot decoded value rows (joined to file metadata) into daily rows.
 
     ``group_keys`` are per-run columns carried into the output. Per run,
@@ -192,8 +187,14 @@ def daily_from_values(v: DataFrame, group_keys: list[str] | None = None, streami
     The surviving values are then hash-partitioned by
     ``(group_run_id, cell_id)`` (or ``(run_id, cell_id)``) and spread into
     one column per variable inside those partitions, which later series
-    windows reuse. With ``streaming`` the two steps are one aggregate, as a
-    stream allows only one.
+    windows reuse.
+    """
+    return daily_from_copies(dated_values(v, group_keys), group_keys)
+
+
+def dated_values(v: DataFrame, group_keys: list[str] | None = None) -> DataFrame:
+    """Value rows joined to file metadata as run, cell, day, ``var_code``, ``w`` in working units and ``order``,
+    by which copies are preferred; days after a run's cutoff are left out.
 
     The day number is computed in its own projection so that the calendar
     arithmetic reads a column instead of repeating the expression.
@@ -207,18 +208,19 @@ def daily_from_values(v: DataFrame, group_keys: list[str] | None = None, streami
         U.to_working(F.col("value"), F.col("scale"), F.col("offset")).alias("w"),
     )
     date = cal.date_of_day_number(F.col("dn"), F.col("kind"))
-    rows = staged.select(
+    return staged.select(
         *group_keys, "run_id", "cell_id",
         date["year"].alias("year"), date["month"].alias("month"), date["day"].alias("day"),
         "var_code", "w", delivery_order(F.col("w"), F.col("ingested_at")).alias("order"), "cutoff",
     ).filter(
         F.col("cutoff").isNull() | (cal.ymd_key(F.col("year"), F.col("month"), F.col("day")) <= F.col("cutoff"))
     ).drop("cutoff")
+
+
+def daily_from_copies(rows: DataFrame, group_keys: list[str] | None = None) -> DataFrame:
+    """Daily rows from :func:`dated_values`: the preferred copy of each value, one column per variable."""
+    group_keys = list(group_keys or [])
     keys = [*group_keys, *DAILY_KEYS]
-    if streaming:
-        aggs = [_latest(F.col("w"), F.col("var_code") == i, F.col("order")).alias(name)
-                for i, name in enumerate(DAILY_VARIABLES)]
-        return rows.groupBy(*keys).agg(*aggs)
     cluster = ["group_run_id", "cell_id"] if "group_run_id" in group_keys else ["run_id", "cell_id"]
     chosen = rows.groupBy(*keys, "var_code").agg(F.max_by(F.col("w"), F.col("order")).alias("w"))
     return chosen.repartition(*cluster).groupBy(*keys).agg(
