@@ -62,32 +62,21 @@ def day_number(year: Column, month: Column, day: Column, kind: Column) -> Column
 
 
 def date_of_day_number(dn: Column, kind: Column) -> Column:
-    """Inverse of :func:`day_number`: a struct of ``year``, ``month``, ``day``."""
+    """Inverse of :func:`day_number`: a struct of ``year``, ``month``, ``day``.
+
+    Months without 29 February are those of 2001, so Spark's date functions
+    read them too. The expression stays short because it runs for every stored
+    value: the JVM doesn't compile the very long methods that a chain of month
+    limits leads to, and interprets them instead.
+    """
     dn = dn.cast("long")
-    y360 = F.floor(dn / 360)
-    r360 = dn - y360 * 360
-    y365 = F.floor(dn / 365)
-    r365 = dn - y365 * 365
-    month365 = F.lit(1)
-    for i, start in enumerate(NOLEAP_MONTH_START[1:], start=2):
-        month365 = F.when(r365 >= start, F.lit(i)).otherwise(month365)
-    day365 = r365 - F.element_at(F.array(*[F.lit(v) for v in NOLEAP_MONTH_START]), month365) + 1
-    greg = F.date_add(_unix_epoch(), dn.cast("int"))
-    year = (
-        F.when(kind == CAL_360, y360)
-        .when(kind == CAL_365, y365)
-        .when(kind == CAL_GREGORIAN, F.year(greg))
-    )
-    month = (
-        F.when(kind == CAL_360, F.floor(r360 / 30) + 1)
-        .when(kind == CAL_365, month365)
-        .when(kind == CAL_GREGORIAN, F.month(greg))
-    )
-    day = (
-        F.when(kind == CAL_360, r360 - F.floor(r360 / 30) * 30 + 1)
-        .when(kind == CAL_365, day365)
-        .when(kind == CAL_GREGORIAN, F.dayofmonth(greg))
+    r360 = F.pmod(dn, F.lit(360))
+    date = F.when(kind == CAL_GREGORIAN, F.date_add(_unix_epoch(), dn.cast("int"))).when(
+        kind == CAL_365, F.date_add(F.lit("2001-01-01").cast("date"), F.pmod(dn, F.lit(365)).cast("int"))
     )
+    year = F.when(kind == CAL_360, F.floor(dn / 360)).when(kind == CAL_365, F.floor(dn / 365)).otherwise(F.year(date))
+    month = F.when(kind == CAL_360, F.floor(r360 / 30) + 1).otherwise(F.month(date))
+    day = F.when(kind == CAL_360, r360 % 30 + 1).otherwise(F.dayofmonth(date))
     return F.struct(
         year.cast("int").alias("year"), month.cast("int").alias("month"), day.cast("int").alias("day")
     )
@@ -211,6 +200,17 @@ def ymd_key(year: Column, month: Column, day: Column) -> Column:
     return year.cast("long") * 10000 + month * 100 + day
 
 
+def last_day_number(ymd: Column, kind: Column) -> Column:
+    """Number of the calendar's last day on or before an integer YYYYMMDD, which the calendar itself may lack."""
+    start = day_number(F.floor(ymd / 10000).cast("int"), F.lit(1), F.lit(1), kind)
+
+    def before(dn: Column) -> Column:
+        date = date_of_day_number(dn, kind)
+        return ymd_key(date["year"], date["month"], date["day"]) <= ymd
+
+    return F.array_max(F.filter(F.sequence(start - 1, start + 366), before))
+
+
 def date_text(year: Column, month: Column, day: Column) -> Column:
     """'YYYY-MM-DD' for a calendar date (30 February included)."""
     return F.format_string("%04d-%02d-%02d", year, month, day)

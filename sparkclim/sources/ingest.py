@@ -115,7 +115,8 @@ def delivery_order(w: Column, ingested_at: Column) -> Column:
 def ensemble_file_metadata(archive: Archive, project: str = "ens5", frequency: str = "day") -> DataFrame:
     """Counted, readable files of the ensemble runs with what decoding needs:
     calendar rule, epoch day number, unit scale and offset, and the run's
-    truncation cutoff (integer YYYYMMDD, NULL for none).
+    truncation cutoff (integer YYYYMMDD, NULL for none), also as the day number
+    ``last_dn`` in the file's calendar.
 
     The listing rules are read once and compiled into the filter, so this
     small plan has a single exchange (the per-run cutoff)."""
@@ -126,6 +127,7 @@ def ensemble_file_metadata(archive: Archive, project: str = "ens5", frequency: s
     return meta.join(F.broadcast(cutoffs), "run_id", "left").select(
         "file_id", "run_id", "var_name", variable_code(F.col("var_name")).alias("var_code"),
         "kind", "scale", "offset", F.col("axis.epoch_dn").alias("epoch_dn"), "cutoff",
+        F.when(F.col("cutoff").isNotNull(), cal.last_day_number(F.col("cutoff"), F.col("kind"))).alias("last_dn"),
     )
 
 
@@ -203,18 +205,16 @@ def dated_values(v: DataFrame, group_keys: list[str] | None = None) -> DataFrame
     if "var_code" not in v.columns:
         v = v.withColumn("var_code", variable_code(F.col("var_name")))
     staged = v.select(
-        *group_keys, "run_id", "cell_id", "var_code", "kind", "ingested_at", "cutoff",
+        *group_keys, "run_id", "cell_id", "var_code", "kind", "ingested_at", "last_dn",
         (F.col("epoch_dn") + F.floor(F.col("time_value"))).cast("long").alias("dn"),
         U.to_working(F.col("value"), F.col("scale"), F.col("offset")).alias("w"),
     )
     date = cal.date_of_day_number(F.col("dn"), F.col("kind"))
-    return staged.select(
+    return staged.filter(F.col("last_dn").isNull() | (F.col("dn") <= F.col("last_dn"))).select(
         *group_keys, "run_id", "cell_id",
         date["year"].alias("year"), date["month"].alias("month"), date["day"].alias("day"),
-        "var_code", "w", delivery_order(F.col("w"), F.col("ingested_at")).alias("order"), "cutoff",
-    ).filter(
-        F.col("cutoff").isNull() | (cal.ymd_key(F.col("year"), F.col("month"), F.col("day")) <= F.col("cutoff"))
-    ).drop("cutoff")
+        "var_code", "w", delivery_order(F.col("w"), F.col("ingested_at")).alias("order"),
+    )
 
 
 def daily_from_copies(rows: DataFrame, group_keys: list[str] | None = None) -> DataFrame:
