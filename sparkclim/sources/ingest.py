@@ -103,13 +103,11 @@ def excluded_files(archive: Archive, project: str = "ens5", frequency: str = "da
 
 
 def delivery_order(w: Column, ingested_at: Column) -> Column:
-    """Preference among copies of one value: a non-missing copy beats a
-    missing one, then the later delivery wins. A single 64-bit key keeps the
-    aggregate buffer fixed-width, so Spark uses a hash aggregate."""
-    micros = F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ingested_at.cast("timestamp_ntz")
-    )
-    return F.when(w.isNotNull(), F.lit(1 << 52)).otherwise(F.lit(0)) + micros
+    """Preference among copies of one value: the later delivery wins.
+    ``max_by`` passes over copies without an order, so a missing value is
+    chosen only where there is no other. The time stays as it is stored,
+    because converting it costs more than the rest of a value's decoding."""
+    return F.when(w.isNotNull(), ingested_at)
 
 
 def ensemble_file_metadata(archive: Archive, project: str = "ens5", frequency: str = "day") -> DataFrame:

@@ -53,3 +53,8 @@ def test_value_scan_reads_only_needed_columns(spark):
 def test_cutout_pushes_box_to_grid_scan(spark):
     plan = _plan(jobs.cutout_region(spark, table_folder("sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(lon", plan)
+
+
+def test_delivery_times_are_compared_as_stored(spark):
+    plan = _plan(jobs.ingest_ensemble_daily(spark, table_folder("sf0.001")))
+    assert "timestampdiff" not in plan.lower() and "SortAggregate" not in plan
