@@ -57,26 +57,30 @@ def partition_series(daily: DataFrame, runs: DataFrame) -> DataFrame:
     return with_groups(daily, runs).repartition("group_run_id", "cell_id")
 
 
-def slice_series(
-    daily: DataFrame,
-    runs: DataFrame,
-    seasons: DataFrame,
-    periods: DataFrame,
-    season_names: list[str] | None = None,
-) -> DataFrame:
-    """Daily rows, one copy per (season, period) slice they belong to.
+def slice_seasons(daily: DataFrame, runs: DataFrame, seasons: DataFrame, season_names: list[str] | None = None) -> DataFrame:
+    """Daily rows, one copy per season they belong to.
 
-    The slice tables are tiny (months by seasons, years by periods), so the
-    optimizer broadcasts them and slicing runs inside the partitions created
-    by :func:`partition_series` without another exchange. A daily table with
-    ``group_run_id`` and ``base_run_id`` columns is taken as already
-    partitioned.
+    The month table is tiny, so the optimizer broadcasts it and slicing runs
+    inside the partitions created by :func:`partition_series` without another
+    exchange. A daily table with ``group_run_id`` and ``base_run_id`` columns
+    is taken as already partitioned.
     """
     sm = season_month_table(seasons)
     if season_names is not None:
         sm = sm.filter(F.col("season").isin(season_names))
-    py = period_year_table(periods)
     # A daily table that already carries its groups (see
     # ``ensemble_daily(series_groups=True)``) is partitioned by them.
     d = daily if "group_run_id" in daily.columns else partition_series(daily, runs)
-    return d.join(sm, "month").join(py, "year")
+    return d.join(sm, "month")
+
+
+def slice_series(
+    daily: DataFrame,
+    runs: DataFrame,
+    seasons: DataFrame,
+    periods: DataFrame,
+    season_names: list[str] | None = None,
+) -> DataFrame:
+    """Daily rows, one copy per (season, period) slice they belong to; periods are
+    joined like seasons (see :func:`slice_seasons`)."""
+    return slice_seasons(daily, runs, seasons, season_names).join(period_year_table(periods), "year")

@@ -31,6 +31,9 @@ from sparkclim.operators.series import SERIES_KEYS
 
 Feature = Callable[[DataFrame, list[str]], DataFrame]
 
+# Features whose windows stay within one year.
+YEARLY_FEATURES = {"growing"}
+
 # Comparison operators of count statistics.
 COMPARISONS = {"lt": operator.lt, "le": operator.le, "gt": operator.gt, "ge": operator.ge}
 
@@ -59,6 +62,11 @@ class Indicator:
     mask: tuple[str, ...] = ()
     ann_only: bool = False
 
+    @property
+    def within_years(self) -> bool:
+        """Whether each year's values depend on that year's days alone."""
+        return self.features.keys() <= YEARLY_FEATURES
+
     def renamed(self, name: str) -> "Indicator":
         return Indicator(name, self.final, self.yearly, self.features, self.mask, self.ann_only)
 
@@ -322,14 +330,20 @@ def indicator(name: str) -> Indicator:
 # Evaluation
 
 
-def evaluate(sliced: DataFrame, indicators: list[Indicator], keys: list[str] | None = None) -> DataFrame:
+def evaluate(sliced: DataFrame, indicators: list[Indicator], keys: list[str] | None = None,
+             period_years: DataFrame | None = None) -> DataFrame:
     """Evaluate indicators over sliced daily rows; one row per series.
 
     Returns the series keys and one ``v_<name>`` column per indicator. Rows of
     ``sliced`` must be partitioned so that each series is in one partition.
     An ``ann_only`` indicator is NULL outside season ``ann``.
+
+    Indicators that are all ``within_years`` can take rows without a period, and
+    ``period_years`` (period, year) instead: each year is then summed up once,
+    however many periods it belongs to.
     """
     keys = list(SERIES_KEYS if keys is None else keys)
+    day_keys = keys if period_years is None else [k for k in keys if k != "period"]
     features: dict[str, tuple[int, Feature]] = {}
     yearly: dict[str, Column] = {}
     masks: list[str] = []
@@ -337,12 +351,14 @@ def evaluate(sliced: DataFrame, indicators: list[Indicator], keys: list[str] | N
         features.update(ind.features)
         yearly.update(ind.yearly)
         masks.extend(v for v in ind.mask if v not in masks)
-    df = sliced
+    df = sliced if period_years is None else sliced.join(period_years.select("year").distinct(), "year", "left_semi")
     for _, (_, add) in sorted(features.items(), key=lambda kv: (kv[1][0], kv[0])):
-        df = add(df, keys)
+        df = add(df, day_keys)
     for v in masks:
         yearly[f"miss_{v}"] = F.max(F.col(v).isNull().cast("int"))
-    y = df.groupBy(*keys, "year").agg(*[c.alias(n) for n, c in yearly.items()])
+    y = df.groupBy(*day_keys, "year").agg(*[c.alias(n) for n, c in yearly.items()])
+    if period_years is not None:
+        y = y.join(period_years, "year")
     finals = []
     for ind in indicators:
         value = _masked(ind.final, ind.mask).cast("double")

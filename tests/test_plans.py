@@ -55,6 +55,13 @@ def test_cutout_pushes_box_to_grid_scan(spark):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(lon", plan)
 
 
+def test_yearly_values_are_summed_up_once_for_all_periods(spark):
+    for job in (jobs.p_wettest, jobs.growing_length):
+        keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", _plan(job(spark, table_folder("sf0.001"))))
+        assert any("season#" in k and "year#" in k for k in keys) and any("period#" in k for k in keys)
+        assert not any("period#" in k and "year#" in k for k in keys), keys
+
+
 def test_delivery_times_are_compared_as_stored(spark):
     plan = _plan(jobs.ingest_ensemble_daily(spark, table_folder("sf0.001")))
     assert "timestampdiff" not in plan.lower() and "SortAggregate" not in plan
