evaluate_catalog: find dry spells without sorting the daily rows again

Symptom: evaluate_catalog spilled 1882 MB to disk on 20.7 million stored values (96 MB of Parquet) with 2 GB of heap for 6 tasks, 1410 MB of it in the stage with the series windows.
Evidence: the event log shows up to 1062 MB held by a task there. The plan sorts all daily rows by date for the windows, and then again, with every window's column, by the start of their dry spell.
Fix: spells are numbered within each year in the first sort. Those that cross year ends are joined from the yearly rows, of which there are few.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3056 -> 1786 s, shuffle 6.34 -> 6.39 GB, spill 12.28 -> 0.75 GB, read 1.00 -> 1.00 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 2083 -> 944 MB; at 6 GB of input CPU 16558 -> 10750 s, shuffle 38.50 -> 38.57 GB, spill 97.97 -> 5.85 GB, read 5.98 -> 5.98 GB, longest task 92 -> 54 s, peak JVM execution memory of a task 3393 -> 1451 MB; with hot keys, at 1 GB of input CPU 2958 -> 1946 s, shuffle 5.24 -> 5.24 GB, spill 11.16 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 58 -> 38 s, peak JVM execution memory of a task 2418 -> 978 MB.

@@ -3,7 +3,8 @@
 Every window here counts rows, not dates: in a summer slice, 31 August is
 followed by the next year's 1 June. Windows over a series (``series``) and
 over one year of it (``yearly``) use the same sort order, so Spark sorts each
-partition once for all of them. Only dry spells need a second sort.
+partition once for all of them. Dry spells are numbered within each year too;
+those that cross year ends are joined from the few yearly rows.
 
 All functions take the series key columns and add columns to a DataFrame
 that is already partitioned so that each series lies in one partition.
@@ -18,7 +19,7 @@ from sparkclim.functions.calendars import day_number
 
 
 def series_window(keys: list[str]):
-    return Window.partitionBy(*keys).orderBy("year", "month", "day")
+    return Window.partitionBy(*keys).orderBy(*[c for c in ("year", "month", "day") if c not in keys])
 
 
 def yearly_window(keys: list[str]):
@@ -57,30 +58,73 @@ def hot_state(value: str, keys: list[str], threshold: float, n: int = 3) -> Colu
     return F.coalesce(trailing_mean_full(value, keys, n) > threshold, F.lit(False))
 
 
-def add_dry_spells(df: DataFrame, keys: list[str], dry: Column, prefix: str = "spell") -> DataFrame:
-    """Mark maximal runs of consecutive dry series rows.
+def add_dry_spells(df: DataFrame, keys: list[str], dry: Column, prefix: str = "spell", cut: Column | None = None) -> DataFrame:
+    """Number maximal runs of consecutive dry series rows.
 
-    Adds ``<prefix>_i`` (1-based row number), ``<prefix>_len`` (length of the
-    run the row belongs to, on dry rows), ``<prefix>_end`` (row number of the
-    run's last day) and ``<prefix>_centre`` (true on the run's middle row,
-    ``end - floor(len / 2)``, i.e. the earlier middle for even lengths). A NULL
-    ``dry`` counts as not dry. Runs are cut only by wet days and series ends.
+    Adds ``<prefix>_i`` (1-based row number), ``<prefix>_dry``, ``<prefix>_start``
+    (row number of the run's first day; a wet row has that of the row after it) and
+    ``<prefix>_last`` (true on a run's last day, NULL on the last row of the series,
+    where the run may go on in the next one). A NULL ``dry`` counts as not dry. Runs
+    are cut by wet days, series ends and before rows where ``cut`` is true.
     """
     i, dcol, start = f"{prefix}_i", f"{prefix}_dry", f"{prefix}_start"
     w = series_window(keys)
     df = df.withColumn(dcol, F.coalesce(dry, F.lit(False))).withColumn(i, F.row_number().over(w))
-    last_wet = F.max(F.when(~F.col(dcol), F.col(i))).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    df = df.withColumn(start, F.coalesce(last_wet, F.lit(0)) + 1)
-    ws = Window.partitionBy(*keys, start)
-    length = F.sum(F.col(dcol).cast("int")).over(ws)
-    end = F.max(F.when(F.col(dcol), F.col(i))).over(ws)
-    df = df.withColumn(f"{prefix}_len", F.when(F.col(dcol), length)).withColumn(
-        f"{prefix}_end", F.when(F.col(dcol), end)
-    )
-    return df.withColumn(
-        f"{prefix}_centre",
-        F.col(dcol) & (F.col(i) == F.col(f"{prefix}_end") - F.floor(F.col(f"{prefix}_len") / 2)),
-    )
+    begins = F.when(~F.col(dcol), F.col(i) + 1)
+    if cut is not None:
+        begins = begins.when(cut, F.col(i))
+    df = df.withColumn(start, F.coalesce(F.max(begins).over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(1)))
+    return df.withColumn(f"{prefix}_last", F.col(dcol) & (F.lead(start).over(w) != F.col(start)))
+
+
+def spell_year_aggs(prefix: str, cut: Column | None = None) -> dict[str, Column]:
+    """Yearly aggregates over rows whose spells :func:`add_dry_spells` numbered within each year.
+
+    ``<prefix>_days``, ``<prefix>_head`` and ``<prefix>_tail`` are the year's rows and
+    the dry ones that it begins and ends with; ``<prefix>_cut`` says whether ``cut``
+    is true on its first row.
+    """
+    i, start = F.col(f"{prefix}_i"), F.col(f"{prefix}_start")
+    return {
+        f"{prefix}_days": F.max(i),
+        f"{prefix}_head": F.coalesce(F.max(F.when(start == 1, i)), F.lit(0)),
+        f"{prefix}_tail": F.max(i) + 1 - F.max(start),
+        f"{prefix}_cut": F.lit(False) if cut is None else F.coalesce(F.max(F.when(i == 1, cut)), F.lit(False)),
+    }
+
+
+def add_year_end_spells(years: DataFrame, keys: list[str], prefix: str = "spell") -> DataFrame:
+    """Join dry spells across year ends, from the yearly rows of :func:`spell_year_aggs`.
+
+    Adds ``<prefix>_first`` and ``<prefix>_final``: the whole length of the spell that
+    holds the year's first day, and of another one that holds its last day. Each
+    is NULL where there is none or its middle day (``end - floor(length / 2)``, the
+    earlier one for even lengths) lies in another year.
+    """
+    days, head, tail, cut = (F.col(f"{prefix}_{c}") for c in ("days", "head", "tail", "cut"))
+    dry_year = head == days
+    forward = Window.partitionBy(*keys).orderBy("year")
+    backward = Window.partitionBy(*keys).orderBy(F.desc("year"))
+
+    def beside(df: DataFrame, name: str, w, edge: Column, apart: Column) -> DataFrame:
+        """Dry days next to each year in the years before it in ``w``; ``edge`` are those on its far side."""
+        df = df.withColumn("seen", F.sum(days).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        wet_until = F.when(~dry_year, F.col("seen") - edge).when(apart, F.col("seen") - days)
+        until = F.coalesce(F.max(wet_until).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        return df.withColumn(name, F.when(apart, 0).otherwise(F.col("seen") - days - until))
+
+    df = years.withColumn("next_cut", F.coalesce(F.lead(cut).over(forward), F.lit(False)))
+    df = beside(df, "dry_before", forward, tail, cut)
+    df = beside(df, "dry_after", backward, head, F.col("next_cut"))
+
+    def centred(own: Column, before: Column, after: Column) -> Column:
+        return F.when((own > 0) & (own + after > before) & (after <= before + own), before + own + after)
+
+    before, after = F.col("dry_before"), F.col("dry_after")
+    return df.withColumns({
+        f"{prefix}_first": centred(head, before, F.when(dry_year, after).otherwise(0)),
+        f"{prefix}_final": F.when(~dry_year, centred(tail, F.lit(0), after)),
+    }).drop("seen", "next_cut", "dry_before", "dry_after")
 
 
 def add_growing_features(df: DataFrame, keys: list[str], tas: str = "tas", tasmin: str = "tasmin",

@@ -8,8 +8,8 @@ period) to one value, in three layers that every indicator shares:
 3. a series aggregate over the years, usually the unweighted mean.
 
 Because all indicators are written this way, one indicator and the whole
-catalog run the same plan: one exchange (see ``operators.series``), one sort
-for the series windows (plus one for dry spells), and two hash aggregates.
+catalog run the same plan: one exchange (see ``operators.series``), one sort of
+the daily rows for all windows, and two hash aggregates.
 
 Masking: an indicator listing ``mask`` variables is NULL for a series in
 which any day lacks one of them. Statistics (mean, meanmax, meanmin, count)
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +50,10 @@ class Indicator:
     """An indicator as features, yearly aggregates and a final aggregate.
 
     ``features`` maps a feature id to a function adding columns; ``stage``
-    orders them (series windows first, dry spells after). ``yearly`` maps
+    orders them (those that others need first). ``yearly`` maps
     aggregate names to expressions; names are shared between indicators that
-    need the same aggregate. ``final`` aggregates the yearly rows.
+    need the same aggregate. ``across_years`` maps ids to functions adding columns
+    to the yearly rows, from other years of the series. ``final`` aggregates the yearly rows.
     """
 
     name: str
@@ -61,6 +62,7 @@ class Indicator:
     features: dict[str, tuple[int, Feature]] = field(default_factory=dict)
     mask: tuple[str, ...] = ()
     ann_only: bool = False
+    across_years: dict[str, Feature] = field(default_factory=dict)
 
     @property
     def within_years(self) -> bool:
@@ -68,7 +70,7 @@ class Indicator:
         return self.features.keys() <= YEARLY_FEATURES
 
     def renamed(self, name: str) -> "Indicator":
-        return Indicator(name, self.final, self.yearly, self.features, self.mask, self.ann_only)
+        return replace(self, name=name)
 
 
 # ---------------------------------------------------------------------------
@@ -176,31 +178,49 @@ def max_n_day_precip(name: str, n: int, k: int, break_at_gaps: bool = False) ->
                      features={feat: (1, add), **(SEGMENTS if break_at_gaps else {})}, mask=("pr",))
 
 
-def _spells(threshold: float, break_at_gaps: bool) -> tuple[str, dict[str, tuple[int, Feature]]]:
-    """Dry spells with ``pr`` below the threshold: the prefix of their columns, and the features that add them."""
+def _spells(name: str, threshold: float, break_at_gaps: bool, yearly: Callable[[str, Column], dict[str, Column]],
+            total: Callable[[str], Column]) -> Indicator:
+    """An indicator of dry spells, days with ``pr`` below the threshold; a spell
+    belongs to the year of its middle day.
+
+    ``yearly`` gives aggregates of the lengths of spells inside a year, and
+    ``total`` the year's value with the spells at its first and last day.
+    """
     prefix = f"spell_{_tag(threshold)}" + "_seg" * break_at_gaps
+    cut = F.col("after_gap") == 1 if break_at_gaps else None
+    inside = F.when(F.col(f"{prefix}_last") & (F.col(f"{prefix}_start") > 1), F.col(f"{prefix}_i") - F.col(f"{prefix}_start") + 1)
 
     def add(df: DataFrame, keys: list[str]) -> DataFrame:
-        return W.add_dry_spells(df, _within(keys, break_at_gaps), F.col("pr") < threshold, prefix=prefix)
+        return W.add_dry_spells(df, [*keys, "year"], F.col("pr") < threshold, prefix, cut)
+
+    def join_years(years: DataFrame, keys: list[str]) -> DataFrame:
+        return W.add_year_end_spells(years, keys, prefix)
 
-    return prefix, {prefix: (2, add), **(SEGMENTS if break_at_gaps else {})}
+    return Indicator(name, final=F.avg(total(prefix)), yearly=W.spell_year_aggs(prefix, cut) | yearly(prefix, inside),
+                     features={prefix: (1, add), **(SEGMENTS if break_at_gaps else {})}, mask=("pr",),
+                     across_years={prefix: join_years})
 
 
 def longest_dry_spell(name: str, threshold: float = 1.0, break_at_gaps: bool = False) -> Indicator:
     """Mean yearly longest dry spell; a spell belongs to the year of
     its middle day, and a year without one counts 0."""
-    spell, features = _spells(threshold, break_at_gaps)
-    y = f"{spell}_longest"
-    longest = F.max(F.when(F.col(f"{spell}_centre"), F.col(f"{spell}_len")).otherwise(0))
-    return Indicator(name, final=F.avg(y), yearly={y: longest}, features=features, mask=("pr",))
+    return _spells(
+        name, threshold, break_at_gaps,
+        yearly=lambda p, inside: {f"{p}_longest": F.max(inside)},
+        total=lambda p: F.coalesce(F.greatest(f"{p}_longest", f"{p}_first", f"{p}_final"), F.lit(0)),
+    )
 
 
 def dry_spell_count(name: str, min_length: int, threshold: float = 1.0, break_at_gaps: bool = False) -> Indicator:
     """Mean yearly number of dry spells at least ``min_length`` days long."""
-    spell, features = _spells(threshold, break_at_gaps)
-    y = f"{spell}_count_{min_length}"
-    count = F.sum((F.col(f"{spell}_centre") & (F.col(f"{spell}_len") >= min_length)).cast("int"))
-    return Indicator(name, final=F.avg(y), yearly={y: count}, features=features, mask=("pr",))
+    def long_enough(length: Column) -> Column:
+        return F.coalesce(length >= min_length, F.lit(False)).cast("int")
+
+    return _spells(
+        name, threshold, break_at_gaps,
+        yearly=lambda p, inside: {f"{p}_count_{min_length}": F.sum(long_enough(inside))},
+        total=lambda p: F.col(f"{p}_count_{min_length}") + long_enough(F.col(f"{p}_first")) + long_enough(F.col(f"{p}_final")),
+    )
 
 
 def _add_growing(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -346,10 +366,12 @@ def evaluate(sliced: DataFrame, indicators: list[Indicator], keys: list[str] | N
     day_keys = keys if period_years is None else [k for k in keys if k != "period"]
     features: dict[str, tuple[int, Feature]] = {}
     yearly: dict[str, Column] = {}
+    across: dict[str, Feature] = {}
     masks: list[str] = []
     for ind in indicators:
         features.update(ind.features)
         yearly.update(ind.yearly)
+        across.update(ind.across_years)
         masks.extend(v for v in ind.mask if v not in masks)
     df = sliced if period_years is None else sliced.join(period_years.select("year").distinct(), "year", "left_semi")
     for _, (_, add) in sorted(features.items(), key=lambda kv: (kv[1][0], kv[0])):
@@ -359,6 +381,8 @@ def evaluate(sliced: DataFrame, indicators: list[Indicator], keys: list[str] | N
     y = df.groupBy(*day_keys, "year").agg(*[c.alias(n) for n, c in yearly.items()])
     if period_years is not None:
         y = y.join(period_years, "year")
+    for _, add in sorted(across.items()):
+        y = add(y, keys)
     finals = []
     for ind in indicators:
         value = _masked(ind.final, ind.mask).cast("double")
