evaluate_atlas_catalog: sort days once for all periods and gaps

Symptom: evaluate_atlas_catalog spilled 4787 MB to disk on 20.7 million stored values (96 MB of Parquet) with 2 GB of heap for 6 tasks, and a task held up to 2967 MB.
Evidence: the event log puts 4315 MB of it in the stage with the series windows. The plan copied each day to every period before sorting, and sorted again for windows and spells that stop at gaps.
Fix: windows are found once over all years of a season. Days are copied to periods afterwards, and a window counts if its first and last day lie in the period and, where gaps matter, no gap lies between them. A caller's own functions still get the days of each period apart unless they say otherwise.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4284 -> 2018 s, shuffle 6.35 -> 6.37 GB, spill 30.18 -> 0.66 GB, read 1.00 -> 1.00 GB, longest task 99 -> 36 s, peak JVM execution memory of a task 5640 -> 980 MB; at 6 GB of input CPU 22068 -> 10282 s, shuffle 38.54 -> 38.63 GB, spill 261.96 -> 5.85 GB, read 5.98 -> 5.98 GB, longest task 122 -> 52 s, peak JVM execution memory of a task 8828 -> 1388 MB; with hot keys, at 1 GB of input CPU 3557 -> 2289 s, shuffle 5.24 -> 5.24 GB, spill 39.08 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 75 -> 52 s, peak JVM execution memory of a task 5874 -> 980 MB.

@@ -13,6 +13,8 @@ that single exchange.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +48,9 @@ def season_month_table(seasons: DataFrame) -> DataFrame:
 
 
 def period_year_table(periods: DataFrame) -> DataFrame:
-    """(period, year) rows for every year of each inclusive period."""
+    """(period, year) rows for every year of each inclusive period, with its first and last year."""
     return periods.filter(F.col("start_year") <= F.col("end_year")).select(
-        "period", F.explode(F.sequence("start_year", "end_year")).alias("year")
+        "period", "start_year", "end_year", F.explode(F.sequence("start_year", "end_year")).alias("year")
     )
 
 
@@ -80,7 +82,15 @@ def slice_series(
     seasons: DataFrame,
     periods: DataFrame,
     season_names: list[str] | None = None,
+    by_season: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Daily rows, one copy per (season, period) slice they belong to; periods are
-    joined like seasons (see :func:`slice_seasons`)."""
-    return slice_seasons(daily, runs, seasons, season_names).join(period_year_table(periods), "year")
+    joined like seasons (see :func:`slice_seasons`).
+
+    ``by_season`` adds columns to the rows of all periods' years before they are copied
+    to each period, so that what it sorts doesn't grow with the number of periods.
+    """
+    rows, years = slice_seasons(daily, runs, seasons, season_names), period_year_table(periods)
+    if by_season is not None:
+        rows = by_season(rows.join(years.select("year").distinct(), "year", "left_semi"))
+    return rows.join(years, "year")

@@ -29,8 +29,8 @@ def yearly_window(keys: list[str]):
 def add_segments(df: DataFrame, keys: list[str]) -> DataFrame:
     """Number the stretches of consecutive dates of each series (``segment``).
 
-    ``kind`` names the calendar rule of the row's run. With ``segment`` among the
-    keys, no window or spell spans a gap such as that from 31 August to the next 1 June.
+    ``kind`` names the calendar rule of the row's run. A window within one ``segment``
+    spans no gap such as that from 31 August to the next 1 June.
     """
     w = series_window(keys)
     df = df.withColumn("day_number", day_number(F.col("year"), F.col("month"), F.col("day"), F.col("kind")))
@@ -53,6 +53,17 @@ def anchored_sum_full(value: str, keys: list[str], n: int, k: int) -> Column:
     return F.when(F.count(value).over(w) == n, F.sum(value).over(w))
 
 
+def add_window_years(df: DataFrame, keys: list[str], name: str, before: int, after: int, break_at_gaps: bool = False) -> DataFrame:
+    """Add ``<name>_from`` and ``<name>_to``, the years of the first and last row of each row's
+    window, which reaches ``before`` rows back and ``after`` rows on. With ``break_at_gaps``
+    a value whose window spans several segments (see :func:`add_segments`) becomes NULL."""
+    w = series_window(keys)
+    df = df.withColumns({f"{name}_from": F.lag("year", before).over(w), f"{name}_to": F.lead("year", after).over(w)})
+    if break_at_gaps:
+        df = df.withColumn(name, F.when(F.lag("segment", before).over(w) == F.lead("segment", after).over(w), F.col(name)))
+    return df
+
+
 def hot_state(value: str, keys: list[str], threshold: float, n: int = 3) -> Column:
     """True when the trailing ``n``-day mean exists and is above the threshold."""
     return F.coalesce(trailing_mean_full(value, keys, n) > threshold, F.lit(False))

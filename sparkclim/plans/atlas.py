@@ -72,10 +72,12 @@ def evaluate_atlas_catalog(archive: Archive, functions: dict[str, IndicatorFunct
     definitions = enabled_definitions(parse_catalog(archive.atlas_catalog))
     indicators = atlas_indicators(definitions, known_functions(archive.function_names, functions))
     daily = ensemble_daily(archive, series_groups=True) if daily is None else daily
-    sliced = slice_series(daily, archive.model_runs, archive.season_months, archive.climate_periods)
     if any("segment" in i.features for i in indicators):
         kinds = archive.model_runs.select("run_id", calendar_kind(F.col("calendar"), strict=False).alias("kind"))
-        sliced = sliced.join(kinds, "run_id")
-    wide = I.evaluate(sliced, indicators, SERIES_KEYS + ["base_run_id"])
+        daily = daily.join(kinds, "run_id")
+    keys = SERIES_KEYS + ["base_run_id"]
+    features = I.season_features(indicators, keys)
+    sliced = slice_series(daily, archive.model_runs, archive.season_months, archive.climate_periods, by_season=features)
+    wide = I.evaluate(sliced, indicators, keys, has_features=features is not None)
     deltas = {d["id"]: d["delta_type"] or "subtract" for d in definitions}
     return long_results(add_deltas(wide, indicators, deltas), indicators).select(*RESULT_COLUMNS)

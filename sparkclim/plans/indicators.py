@@ -54,6 +54,10 @@ class Indicator:
     aggregate names to expressions; names are shared between indicators that
     need the same aggregate. ``across_years`` maps ids to functions adding columns
     to the yearly rows, from other years of the series. ``final`` aggregates the yearly rows.
+
+    ``by_season`` says that the features can also be added to all years of a season at once
+    (see :func:`season_features`). ``windows`` then names those that can reach
+    beyond a period; they have ``<name>_from`` and ``<name>_to`` beside them.
     """
 
     name: str
@@ -63,6 +67,8 @@ class Indicator:
     mask: tuple[str, ...] = ()
     ann_only: bool = False
     across_years: dict[str, Feature] = field(default_factory=dict)
+    windows: tuple[str, ...] = ()
+    by_season: bool = False
 
     @property
     def within_years(self) -> bool:
@@ -148,10 +154,6 @@ def _tag(number: float) -> str:
 SEGMENTS = {"segment": (0, W.add_segments)}
 
 
-def _within(keys: list[str], break_at_gaps: bool) -> list[str]:
-    return [*keys, "segment"] if break_at_gaps else keys
-
-
 def hot_spell_days(name: str, threshold: float, break_at_gaps: bool = False) -> Indicator:
     """Mean yearly days whose trailing 3-day mean daily maximum is above the
     threshold; windows cross year ends, the first two series days never count."""
@@ -159,10 +161,12 @@ def hot_spell_days(name: str, threshold: float, break_at_gaps: bool = False) ->
     y = f"ndays_{feat}"
 
     def add(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.withColumn(feat, W.hot_state("tasmax", _within(keys, break_at_gaps), threshold))
+        df = df.withColumn(feat, W.hot_state("tasmax", keys, threshold))
+        return W.add_window_years(df, keys, feat, 2, 0, break_at_gaps)
 
-    return Indicator(name, final=F.avg(y), yearly={y: F.sum(F.col(feat).cast("int"))},
-                     features={feat: (1, add), **(SEGMENTS if break_at_gaps else {})}, mask=("tasmax",), ann_only=True)
+    return Indicator(name, final=F.avg(y), yearly={y: F.sum(F.coalesce(feat, F.lit(False)).cast("int"))},
+                     features={feat: (1, add), **(SEGMENTS if break_at_gaps else {})}, mask=("tasmax",), ann_only=True,
+                     windows=(feat,), by_season=True)
 
 
 def max_n_day_precip(name: str, n: int, k: int, break_at_gaps: bool = False) -> Indicator:
@@ -172,10 +176,12 @@ def max_n_day_precip(name: str, n: int, k: int, break_at_gaps: bool = False) ->
     y = f"max_{feat}"
 
     def add(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.withColumn(feat, W.anchored_sum_full("pr", _within(keys, break_at_gaps), n, k))
+        df = df.withColumn(feat, W.anchored_sum_full("pr", keys, n, k))
+        return W.add_window_years(df, keys, feat, k - 1, n - k, break_at_gaps)
 
     return Indicator(name, final=F.avg(y), yearly={y: F.max(feat)},
-                     features={feat: (1, add), **(SEGMENTS if break_at_gaps else {})}, mask=("pr",))
+                     features={feat: (1, add), **(SEGMENTS if break_at_gaps else {})}, mask=("pr",),
+                     windows=(feat,), by_season=True)
 
 
 def _spells(name: str, threshold: float, break_at_gaps: bool, yearly: Callable[[str, Column], dict[str, Column]],
@@ -198,7 +204,7 @@ def _spells(name: str, threshold: float, break_at_gaps: bool, yearly: Callable[[
 
     return Indicator(name, final=F.avg(total(prefix)), yearly=W.spell_year_aggs(prefix, cut) | yearly(prefix, inside),
                      features={prefix: (1, add), **(SEGMENTS if break_at_gaps else {})}, mask=("pr",),
-                     across_years={prefix: join_years})
+                     across_years={prefix: join_years}, by_season=True)
 
 
 def longest_dry_spell(name: str, threshold: float = 1.0, break_at_gaps: bool = False) -> Indicator:
@@ -350,8 +356,25 @@ def indicator(name: str) -> Indicator:
 # Evaluation
 
 
+def _add_features(df: DataFrame, indicators: list[Indicator], keys: list[str]) -> DataFrame:
+    features: dict[str, tuple[int, Feature]] = {}
+    for ind in indicators:
+        features.update(ind.features)
+    for _, (_, add) in sorted(features.items(), key=lambda kv: (kv[1][0], kv[0])):
+        df = add(df, keys)
+    return df
+
+
+def season_features(indicators: list[Indicator], keys: list[str]) -> Callable[[DataFrame], DataFrame] | None:
+    """A function that adds the indicators' features to rows of a season that have no
+    period yet, or None if one of them needs the days of each period apart."""
+    if not all(i.by_season or i.within_years for i in indicators):
+        return None
+    return lambda rows: _add_features(rows, indicators, [k for k in keys if k != "period"])
+
+
 def evaluate(sliced: DataFrame, indicators: list[Indicator], keys: list[str] | None = None,
-             period_years: DataFrame | None = None) -> DataFrame:
+             period_years: DataFrame | None = None, has_features: bool = False) -> DataFrame:
     """Evaluate indicators over sliced daily rows; one row per series.
 
     Returns the series keys and one ``v_<name>`` column per indicator. Rows of
@@ -361,21 +384,27 @@ def evaluate(sliced: DataFrame, indicators: list[Indicator], keys: list[str] | N
     Indicators that are all ``within_years`` can take rows without a period, and
     ``period_years`` (period, year) instead: each year is then summed up once,
     however many periods it belongs to.
+
+    With ``has_features`` the rows carry what :func:`season_features` adds. Windows
+    that reach beyond the row's period then don't count.
     """
     keys = list(SERIES_KEYS if keys is None else keys)
     day_keys = keys if period_years is None else [k for k in keys if k != "period"]
-    features: dict[str, tuple[int, Feature]] = {}
     yearly: dict[str, Column] = {}
     across: dict[str, Feature] = {}
     masks: list[str] = []
     for ind in indicators:
-        features.update(ind.features)
         yearly.update(ind.yearly)
         across.update(ind.across_years)
         masks.extend(v for v in ind.mask if v not in masks)
     df = sliced if period_years is None else sliced.join(period_years.select("year").distinct(), "year", "left_semi")
-    for _, (_, add) in sorted(features.items(), key=lambda kv: (kv[1][0], kv[0])):
-        df = add(df, day_keys)
+    if has_features:
+        df = df.withColumns({
+            name: F.when((F.col(f"{name}_from") >= F.col("start_year")) & (F.col(f"{name}_to") <= F.col("end_year")), F.col(name))
+            for name in sorted({w for ind in indicators for w in ind.windows})
+        })
+    else:
+        df = _add_features(df, indicators, day_keys)
     for v in masks:
         yearly[f"miss_{v}"] = F.max(F.col(v).isNull().cast("int"))
     y = df.groupBy(*day_keys, "year").agg(*[c.alias(n) for n, c in yearly.items()])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,21 @@ def test_thresholds_spell_lengths_and_gaps(spark):
     assert any(got["B04", *k] != got["B05", *k] for k in series)
 
 
+def test_windows_stay_within_periods(spark):
+    """Windows found in all years of a season at once give what the days of each period give, also where
+    periods overlap or leave out years."""
+    archive = Archive(spark, table_folder("sf0.001"))
+    archive = archive.with_tables(climate_periods=spark.createDataFrame(
+        [("base", 2003, 2003), ("late", 2005, 2008), ("long", 2003, 2006), ("never", 2008, 2003)], "period string, start_year int, end_year int"))
+    daily = ensemble_daily(archive, series_groups=True).fillna({"pr": 2.5, "tasmax": 21.0})
+    names = {r.script_function: r.query for r in archive.function_names.collect()}
+    apart = {name: lambda code, query=query, **a: replace(atlas.PARAMETRIC[query](code, **a), by_season=False)
+             for name, query in names.items() if query in atlas.PARAMETRIC}
+    one, other = (atlas.evaluate_atlas_catalog(archive, functions, daily).select("*", F.round("value", 9), F.round("delta", 9)).drop("value", "delta")
+                  for functions in (None, apart))
+    assert one.exceptAll(other).count() == other.exceptAll(one).count() == 0 < one.count()
+
+
 def test_defaults_equal_the_built_in_indicator(spark):
     folder = table_folder("sf0.001")
     rows = jobs.evaluate_atlas_catalog(spark, folder).where("indicator = 'A04' and season = 'ann'")

@@ -62,6 +62,12 @@ def test_yearly_values_are_summed_up_once_for_all_periods(spark):
         assert not any("period#" in k and "year#" in k for k in keys), keys
 
 
+def test_catalogs_sort_days_once_for_all_periods(spark):
+    for job in (jobs.evaluate_atlas_catalog,):
+        daily = [s for s in re.findall(r"Sort \[([^\]]*)\]", _plan(job(spark, table_folder("sf0.001")))) if "day#" in s]
+        assert len(daily) == 1 and "period#" not in daily[0], daily
+
+
 def test_delivery_times_are_compared_as_stored(spark):
     plan = _plan(jobs.ingest_ensemble_daily(spark, table_folder("sf0.001")))
     assert "timestampdiff" not in plan.lower() and "SortAggregate" not in plan
