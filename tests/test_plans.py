@@ -63,7 +63,7 @@ def test_yearly_values_are_summed_up_once_for_all_periods(spark):
 
 
 def test_catalogs_sort_days_once_for_all_periods(spark):
-    for job in (jobs.evaluate_atlas_catalog,):
+    for job in (jobs.evaluate_catalog, jobs.evaluate_atlas_catalog):
         daily = [s for s in re.findall(r"Sort \[([^\]]*)\]", _plan(job(spark, table_folder("sf0.001")))) if "day#" in s]
         assert len(daily) == 1 and "period#" not in daily[0], daily
 
